@@ -1,4 +1,4 @@
-"""Event-time windows and previous-row lookups."""
+"""Event-time windows, previous-row lookups and running maxima."""
 
 from __future__ import annotations
 
@@ -28,3 +28,25 @@ def lag_columns(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols])
+
+
+def running_max_before(df: DataFrame, order: str, value: str, out: str,
+                       chunks: int | None = None) -> DataFrame:
+    """Adds ``out`` = the maximum of ``value`` over all rows with a smaller ``order``
+    (null for the first row), without funnelling the whole table through one task.
+
+    The table is range-partitioned on ``order`` into ``chunks`` slices. Each slice computes its
+    own running maximum (a window per slice), the per-slice maxima (one row per slice) are
+    turned into an exclusive prefix maximum, and that small table is broadcast back.
+    ``order`` must be unique.
+    """
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(n, order).withColumn("_chunk", F.spark_partition_id())
+    within = Window.partitionBy("_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = sliced.withColumn("_local", F.max(value).over(within))
+    per_chunk = sliced.groupBy("_chunk").agg(F.max(value).alias("_cmax"))
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_chunk.select("_chunk", F.max("_cmax").over(before).alias("_prefix"))
+    joined = sliced.join(F.broadcast(prefix), "_chunk", "left")
+    return joined.withColumn(out, F.greatest("_local", "_prefix")).drop("_chunk", "_local", "_prefix")
