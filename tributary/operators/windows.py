@@ -50,3 +50,22 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
     prefix = per_chunk.select("_chunk", F.max("_cmax").over(before).alias("_prefix"))
     joined = sliced.join(F.broadcast(prefix), "_chunk", "left")
     return joined.withColumn(out, F.greatest("_local", "_prefix")).drop("_chunk", "_local", "_prefix")
+
+
+def global_row_number(df: DataFrame, order: Sequence[str], out: str,
+                      chunks: int | None = None) -> DataFrame:
+    """A dense 1-based row number over the whole frame in ``order`` (which must be unique),
+    computed without an unpartitioned window: rows are range-partitioned on ``order``, numbered
+    within each slice, and offset by the row counts of the preceding slices (a table with one
+    row per slice, broadcast back)."""
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+    sliced = sliced.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_chunk").orderBy(*order)))
+    counts = sliced.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = sliced.join(F.broadcast(offsets), "_chunk")
+    return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint")) \
+        .drop("_chunk", "_local", "_off")
