@@ -8,6 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary._udf import ship_by_value
+
+ship_by_value(__name__)
+
 # Lookup tables up to this many rows are broadcast; larger ones fall back to a shuffle join.
 BROADCAST_MAX_ROWS = 1_000_000
 
