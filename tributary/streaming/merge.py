@@ -1,0 +1,59 @@
+"""Keyed targets maintained by periodic merges in ``foreachBatch``.
+
+Without a table format that supports ``MERGE INTO``, each merge writes a new version of the
+target under ``v=<batch id>`` and never overwrites the version it reads. Deleted keys are kept
+as tombstones with their position, so a change that arrives late cannot revive them. A batch
+that is replayed after a failure writes the same version again (overwrite of its own folder),
+so the target is unchanged by replays.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tributary.operators.changelog import merge_into
+
+
+def latest_version(spark: SparkSession, target: str, before: int) -> DataFrame | None:
+    """The newest version of the target written by an earlier batch, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            v = int(name[2:])
+            if v < before and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                versions.append(v)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{target}/v={max(versions)}")
+
+
+def merge_batch(target: str, keys: Sequence[str], seq: str,
+                prepare: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: ``prepare`` turns the raw batch into change rows with the
+    target's columns plus ``seq`` and ``_deleted``; they are merged into the latest version."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = prepare(batch)
+        previous = latest_version(spark, target, batch_id)
+        if previous is None:
+            previous = spark.createDataFrame([], changes.schema)
+        merged = merge_into(previous, changes, keys, seq)
+        merged.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
+    return run
+
+
+def read_target(spark: SparkSession, target: str) -> DataFrame:
+    """Live rows of the newest version."""
+    latest = latest_version(spark, target, 1 << 62)
+    if latest is None:
+        raise FileNotFoundError(target)
+    return latest.filter(~F.col("_deleted")).drop("_deleted")
