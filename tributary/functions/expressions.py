@@ -66,25 +66,32 @@ def query_param(url, name: str) -> Column:
     return F.try_parse_url(_c(url), F.lit("QUERY"), F.lit(name))
 
 
+def _unsigned_hex(hx: Column) -> Column:
+    """Exact value of up to 30 hex digits as decimal(38,0): the last 14 digits and the rest are
+    each read with ``conv`` (64-bit) and recombined in decimal arithmetic."""
+    n = F.length(hx)
+    low = F.conv(F.substring(hx, -14, 14), 16, 10).cast("decimal(38,0)")
+    high = F.conv(F.substring(hx, 1, n - F.least(n, F.lit(14))), 16, 10).cast("decimal(38,0)")
+    scale = F.lit(72057594037927936).cast("decimal(38,0)")  # 16^14
+    return F.when(n <= 14, F.conv(hx, 16, 10).cast("decimal(38,0)")).otherwise(
+        (high * scale + low).cast("decimal(38,0)"))
+
+
 def twos_complement_int(b64) -> Column:
     """Base64 big-endian two's-complement bytes to a signed integer, as decimal(38,0).
 
-    Built from Spark functions only. The hex digits are split into a low part of 14 digits
-    (7 bytes) and the high rest; each is read with ``conv`` (base 16 to 10, 64-bit unsigned)
-    and recombined in decimal arithmetic. When the top bit is set, 2^(8n) is subtracted.
-    Values up to 15 bytes are exact; longer ones give null. Empty or missing input gives null.
+    Built from Spark functions only. A non-negative value is its bytes read as an unsigned
+    number; a negative one (top bit set) is minus (bitwise complement + 1), where the complement
+    is taken digit by digit on the hex text. Values up to 15 bytes are exact; longer ones, empty
+    and missing input give null.
     """
     raw = F.unbase64(_c(b64))
     hx = F.hex(raw)
-    n = F.length(hx)
-    low_digits = F.least(n, F.lit(14))
-    low = F.conv(F.substring(hx, -14, 14), 16, 10).cast("decimal(38,0)")
-    dec = F.lit(72057594037927936).cast("decimal(38,0)")  # 16^14
-    unsigned = F.when(n <= 14, F.conv(hx, 16, 10).cast("decimal(38,0)")).otherwise(
-        F.conv(F.substring(hx, 1, n - low_digits), 16, 10).cast("decimal(38,0)") * dec + low)
+    complement = F.translate(hx, "0123456789ABCDEF", "FEDCBA9876543210")
     top_bit = F.conv(F.substring(hx, 1, 1), 16, 10).cast("int") >= 8
-    modulus = F.pow(F.lit(2.0), F.length(raw) * 8).cast("decimal(38,0)")
+    # 0 - x rather than unary minus: Spark's decimal negation rounds to 34 significant digits
+    negative = (F.lit(0).cast("decimal(38,0)") - (_unsigned_hex(complement) + F.lit(1))).cast("decimal(38,0)")
     return (F.when(raw.isNull() | (F.length(raw) == 0) | (F.length(raw) > 15),
                    F.lit(None).cast("decimal(38,0)"))
-            .when(top_bit, unsigned - modulus)
-            .otherwise(unsigned))
+            .when(top_bit, negative)
+            .otherwise(_unsigned_hex(hx)))

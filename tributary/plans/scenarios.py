@@ -173,7 +173,7 @@ def ticker_summary(spark: SparkSession, root: str, product: str = "BTC-USD",
     agg = tumbling(t, "ts", "5 seconds", ["product_id", "side"],
                    [F.count(F.lit(1)).alias("volume"), F.min("price").alias("min_price"),
                     F.max("price").alias("max_price"),
-                    F.avg("price").cast("double").alias("avg_price")])
+                    F.avg(F.col("price").cast("double")).alias("avg_price")])
     agg = agg.withColumn("window_time", F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND"))
     measures = ["volume", "min_price", "max_price", "avg_price"]
     out = lag_columns(agg, ["product_id", "side"], [F.col("window_start")], measures, "prev_")
@@ -366,3 +366,134 @@ SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL
 FROM c WHERE ts IS NOT NULL
 GROUP BY ALL
 """
+
+# Reference SQL (DuckDB) for jobs whose result the SQL states completely. The event-log views are
+# named after their tables; JSON values are decoded from the binary message value.
+
+_CLICKS_SQL = """
+  SELECT msg_offset, try_strptime(v->>'event_datetime', '%Y-%m-%d %H:%M:%S') AS ts,
+         v->>'site_id' AS site_id, v->>'user_id' AS user_id,
+         CAST(v->'engagement'->>'seconds_on_data' AS BIGINT) AS secs
+  FROM (SELECT msg_offset, CAST(decode(msg_value) AS JSON) AS v FROM raw_messages
+        WHERE topic = 'clickstream')
+"""
+
+PEAK_ENGAGEMENT_WINDOW_SQL = f"""
+WITH c AS ({_CLICKS_SQL}),
+w AS (
+  SELECT site_id, user_id, to_timestamp(floor(epoch(ts) / 900) * 900 - k * 900) AS ws, secs
+  FROM c, range(4) r(k) WHERE ts IS NOT NULL
+), g AS (
+  SELECT site_id, user_id, ws, coalesce(sum(secs), 0) AS engagement, count(*) AS pages_visited
+  FROM w GROUP BY ALL
+)
+SELECT site_id, user_id, ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, engagement,
+       pages_visited
+FROM g QUALIFY row_number() OVER (PARTITION BY site_id, user_id ORDER BY engagement DESC, ws) = 1
+"""
+
+TICKER_SUMMARY_SQL = """
+WITH t AS (
+  SELECT TRY_CAST(v->>'time' AS TIMESTAMPTZ) AS ts, TRY_CAST(v->>'price' AS DECIMAL(10,2)) AS price
+  FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'ticker')
+  WHERE v->>'product_id' = 'BTC-USD' AND v->>'side' = 'buy'
+), w AS (
+  SELECT to_timestamp(floor(epoch(ts) / 5) * 5) AS ws, count(*) AS volume, min(price) AS min_price,
+         max(price) AS max_price, CAST(avg(price) AS DOUBLE) AS avg_price
+  FROM t WHERE ts IS NOT NULL GROUP BY 1
+)
+SELECT ws AS window_start, ws + INTERVAL 5 SECOND AS window_end,
+       ws + INTERVAL 5 SECOND - INTERVAL 1 MILLISECOND AS window_time,
+       volume, min_price, max_price, avg_price,
+       lag(volume) OVER o AS prev_volume, lag(min_price) OVER o AS prev_min_price,
+       lag(max_price) OVER o AS prev_max_price, lag(avg_price) OVER o AS prev_avg_price,
+       volume - lag(volume) OVER o AS volume_change, min_price - lag(min_price) OVER o AS min_price_change,
+       max_price - lag(max_price) OVER o AS max_price_change, avg_price - lag(avg_price) OVER o AS avg_price_change
+FROM w WINDOW o AS (ORDER BY ws)
+"""
+
+SHIPMENT_LEGS_SQL = """
+WITH m AS (
+  SELECT msg_offset, CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'parcel_tracking'
+), e AS (
+  SELECT msg_offset, v->>'tracking_number' AS tracking_number, v->>'carrier_code' AS carrier_code, i,
+         json_extract(v, '$.events[' || i || ']') AS ev
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'events'), 0) AS BIGINT))) AS i FROM m)
+), s AS (
+  SELECT tracking_number, carrier_code, msg_offset, i, TRY_CAST(ev->>'occurred_at' AS TIMESTAMPTZ) AS occurred_at,
+         ev->>'description' AS description, CAST(ev->>'latitude' AS DOUBLE) AS latitude,
+         CAST(ev->>'longitude' AS DOUBLE) AS longitude
+  FROM e
+), l AS (
+  SELECT *, lag(occurred_at) OVER o AS p_at, lag(latitude) OVER o AS p_lat, lag(longitude) OVER o AS p_lon
+  FROM s WINDOW o AS (PARTITION BY tracking_number ORDER BY occurred_at, msg_offset, i)
+)
+SELECT tracking_number, carrier_code, occurred_at, description, latitude, longitude,
+       p_at AS occurred_at_prev,
+       CAST(trunc((epoch(occurred_at) - epoch(p_at)) / 60) AS BIGINT) AS elapsed_minutes,
+       12742 * asin(sqrt(pow(sin((p_lat - latitude) * 0.008725), 2)
+         + cos(latitude * 0.01745) * cos(p_lat * 0.01745) * pow(sin((p_lon - longitude) * 0.008725), 2)))
+         AS distance_traveled
+FROM l
+"""
+
+MATCH_STATISTICS_SQL = """
+WITH m AS (
+  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'match_events'
+), e AS (
+  SELECT json_extract(v, '$.events[' || i || ']') AS ev
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'events'), 0) AS BIGINT))) AS i FROM m)
+), s AS (
+  SELECT TRY_CAST(ev->>'updated_at' AS TIMESTAMPTZ) AS ts, ev->>'type' AS type, ev->>'detail' AS detail FROM e
+), w AS (
+  SELECT to_timestamp(floor(epoch(ts) / 60) * 60 - k * 60) AS ws, type, detail
+  FROM s, range(5) r(k) WHERE ts IS NOT NULL
+)
+SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end,
+       count(*) FILTER (WHERE detail = 'Normal Goal') AS goals,
+       count(*) FILTER (WHERE detail = 'Own Goal') AS own_goals,
+       count(*) FILTER (WHERE detail = 'Penalty') AS penalties,
+       count(*) FILTER (WHERE contains(detail, 'Yellow')) AS yellow_cards,
+       count(*) FILTER (WHERE lower(detail) = 'red card') AS red_cards,
+       count(*) FILTER (WHERE starts_with(lower(type), 'subst')) AS substitutions
+FROM w GROUP BY ws
+"""
+
+DEVICE_VITALS_SQL = """
+WITH m AS (
+  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'device_readings'
+), r AS (
+  SELECT v->>'patient_id' AS patient_id, v->>'device_id' AS device_id,
+         v->>'measurement_type' AS measurement_type, TRY_CAST(v->>'measured_at' AS TIMESTAMPTZ) AS measured_at,
+         CASE WHEN CAST(v->>'signal_strength_percentage' AS INTEGER) < 90 THEN 'CHECK SIGNAL' ELSE 'GOOD SIGNAL' END AS signal_status,
+         CASE WHEN CAST(v->>'battery_percentage' AS INTEGER) > 80 THEN 'BATTERY GOOD'
+              WHEN CAST(v->>'battery_percentage' AS INTEGER) > 50 THEN 'BATTERY OKAY' ELSE 'BATTERY LOW' END AS battery_status,
+         json_extract(v, '$.values[' || i || ']') AS rd
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'values'), 0) AS BIGINT))) AS i FROM m)
+)
+SELECT patient_id, device_id, measurement_type, measured_at,
+       coalesce(max(CAST(rd->>'value' AS INTEGER)) FILTER (WHERE rd->>'type' = 'diastolic'), -1) AS diastolic,
+       coalesce(max(CAST(rd->>'value' AS INTEGER)) FILTER (WHERE rd->>'type' = 'systolic'), -1) AS systolic,
+       coalesce(max(CAST(rd->>'value' AS INTEGER)) FILTER (WHERE rd->>'type' = 'pulse'), -1) AS pulse,
+       coalesce(max(CAST(rd->>'value' AS INTEGER)) FILTER (WHERE rd->>'type' = 'irregular'), -1) AS irregular,
+       signal_status, battery_status
+FROM r GROUP BY patient_id, device_id, measurement_type, measured_at, signal_status, battery_status
+"""
+
+INVENTORY_ADJUSTMENTS_SQL = """
+WITH m AS (
+  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'inventory_requests'
+), a AS (
+  SELECT json_extract(v, '$.inventory_requests[' || i || '].adjustment') AS adj
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'inventory_requests'), 0) AS BIGINT))) AS i FROM m)
+), l AS (
+  SELECT TRY_CAST(adj->>'datetime' AS TIMESTAMPTZ) AS ts, CAST(adj->>'reason_id' AS INTEGER) AS reason_id,
+         adj->>'reason' AS reason, json_extract(adj, '$.line_items[' || j || ']') AS li
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(adj->'line_items'), 0) AS BIGINT))) AS j FROM a)
+  WHERE CAST(adj->>'reason_id' AS INTEGER) = 2515
+)
+SELECT to_timestamp(floor(epoch(ts) / 300) * 300) AS window_start,
+       to_timestamp(floor(epoch(ts) / 300) * 300 + 300) AS window_end, reason_id, reason,
+       count(*) AS num_items, sum(CAST(li->>'quantity_adjusted' AS BIGINT)) AS total_quantity
+FROM l WHERE ts IS NOT NULL GROUP BY ALL
+"""
