@@ -137,3 +137,42 @@ def http_events(spark: SparkSession, root: str) -> DataFrame:
         f["proto"].alias("req_proto"), f["flags"].alias("req_flags"),
         f["status"].try_cast("int").alias("resp_status"),
         f["size"].try_cast("int").alias("resp_size"))
+
+
+HTTP_EVENTS_SQL = r"""
+WITH l AS (
+  SELECT decode(msg_value) AS line FROM raw_messages WHERE topic = 'access_log'
+), m AS (
+  SELECT line, regexp_matches(line, '^\[(\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}(?::?\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?)\] "(.*?) (.*?) (.*?)" ([+-]?\d+) (.*?) ([+-]?\d+)') AS ok,
+         '^\[(\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}(?::?\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?)\] "(.*?) (.*?) (.*?)" ([+-]?\d+) (.*?) ([+-]?\d+)' AS re
+  FROM l
+)
+SELECT line AS _raw,
+       CASE WHEN ok THEN timezone('UTC', TRY_CAST(upper(regexp_extract(line, re, 1)) AS TIMESTAMPTZ)) END AS _time,
+       CASE WHEN ok THEN regexp_extract(line, re, 2) END AS req_method,
+       CASE WHEN ok THEN regexp_extract(line, re, 3) END AS req_path,
+       CASE WHEN ok THEN regexp_extract(line, re, 4) END AS req_proto,
+       CASE WHEN ok THEN regexp_extract(line, re, 6) END AS req_flags,
+       CASE WHEN ok THEN TRY_CAST(regexp_extract(line, re, 5) AS INTEGER) END AS resp_status,
+       CASE WHEN ok THEN TRY_CAST(regexp_extract(line, re, 7) AS INTEGER) END AS resp_size
+FROM m
+"""
+
+SUSPICIOUS_PROCESSES_SQL = """
+WITH p AS (
+  SELECT v->>'hostIdentifier' AS hostIdentifier, CAST(v->>'unixTime' AS BIGINT) AS unixTime,
+         v->'columns'->>'cmdline' AS cmdline, TRY_CAST(v->'columns'->>'pid' AS INTEGER) AS pid,
+         TRY_CAST(v->'columns'->>'start_time' AS BIGINT) AS start_time
+  FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'host_processes')
+  WHERE (v->'columns'->>'cmdline') <> '' AND NOT contains((v->'columns'->>'cmdline'), 'osquery')
+), r AS (
+  SELECT *, CASE
+    WHEN NOT (contains(cmdline, 'sshd') OR contains(cmdline, 'init') OR contains(cmdline, 'systemd')
+              OR contains(cmdline, 'multipathd') OR contains(cmdline, 'amazon') OR contains(cmdline, 'bash')
+              OR contains(cmdline, 'syslog') OR contains(cmdline, 'udisksd') OR contains(cmdline, 'snapd')
+              OR contains(cmdline, 'chron')) THEN 'unknown_command'
+    WHEN (epoch(TIMESTAMPTZ '2026-03-04 00:00:00+00') - start_time) > 86400 THEN 'long_running' END AS reason
+  FROM p
+)
+SELECT hostIdentifier, unixTime, cmdline, pid, start_time, reason FROM r WHERE reason IS NOT NULL
+"""

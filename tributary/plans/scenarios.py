@@ -381,7 +381,7 @@ _CLICKS_SQL = """
 PEAK_ENGAGEMENT_WINDOW_SQL = f"""
 WITH c AS ({_CLICKS_SQL}),
 w AS (
-  SELECT site_id, user_id, to_timestamp(floor(epoch(ts) / 900) * 900 - k * 900) AS ws, secs
+  SELECT site_id, user_id, timezone('UTC', to_timestamp(floor(epoch(ts) / 900) * 900 - k * 900)) AS ws, secs
   FROM c, range(4) r(k) WHERE ts IS NOT NULL
 ), g AS (
   SELECT site_id, user_id, ws, coalesce(sum(secs), 0) AS engagement, count(*) AS pages_visited
@@ -394,11 +394,11 @@ FROM g QUALIFY row_number() OVER (PARTITION BY site_id, user_id ORDER BY engagem
 
 TICKER_SUMMARY_SQL = """
 WITH t AS (
-  SELECT TRY_CAST(v->>'time' AS TIMESTAMPTZ) AS ts, TRY_CAST(v->>'price' AS DECIMAL(10,2)) AS price
+  SELECT timezone('UTC', TRY_CAST(v->>'time' AS TIMESTAMPTZ)) AS ts, TRY_CAST(v->>'price' AS DECIMAL(10,2)) AS price
   FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'ticker')
   WHERE v->>'product_id' = 'BTC-USD' AND v->>'side' = 'buy'
 ), w AS (
-  SELECT to_timestamp(floor(epoch(ts) / 5) * 5) AS ws, count(*) AS volume, min(price) AS min_price,
+  SELECT timezone('UTC', to_timestamp(floor(epoch(ts) / 5) * 5)) AS ws, count(*) AS volume, min(price) AS min_price,
          max(price) AS max_price, CAST(avg(price) AS DOUBLE) AS avg_price
   FROM t WHERE ts IS NOT NULL GROUP BY 1
 )
@@ -420,7 +420,7 @@ WITH m AS (
          json_extract(v, '$.events[' || i || ']') AS ev
   FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'events'), 0) AS BIGINT))) AS i FROM m)
 ), s AS (
-  SELECT tracking_number, carrier_code, msg_offset, i, TRY_CAST(ev->>'occurred_at' AS TIMESTAMPTZ) AS occurred_at,
+  SELECT tracking_number, carrier_code, msg_offset, i, timezone('UTC', TRY_CAST(ev->>'occurred_at' AS TIMESTAMPTZ)) AS occurred_at,
          ev->>'description' AS description, CAST(ev->>'latitude' AS DOUBLE) AS latitude,
          CAST(ev->>'longitude' AS DOUBLE) AS longitude
   FROM e
@@ -444,9 +444,9 @@ WITH m AS (
   SELECT json_extract(v, '$.events[' || i || ']') AS ev
   FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'events'), 0) AS BIGINT))) AS i FROM m)
 ), s AS (
-  SELECT TRY_CAST(ev->>'updated_at' AS TIMESTAMPTZ) AS ts, ev->>'type' AS type, ev->>'detail' AS detail FROM e
+  SELECT timezone('UTC', TRY_CAST(ev->>'updated_at' AS TIMESTAMPTZ)) AS ts, ev->>'type' AS type, ev->>'detail' AS detail FROM e
 ), w AS (
-  SELECT to_timestamp(floor(epoch(ts) / 60) * 60 - k * 60) AS ws, type, detail
+  SELECT timezone('UTC', to_timestamp(floor(epoch(ts) / 60) * 60 - k * 60)) AS ws, type, detail
   FROM s, range(5) r(k) WHERE ts IS NOT NULL
 )
 SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end,
@@ -464,7 +464,7 @@ WITH m AS (
   SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'device_readings'
 ), r AS (
   SELECT v->>'patient_id' AS patient_id, v->>'device_id' AS device_id,
-         v->>'measurement_type' AS measurement_type, TRY_CAST(v->>'measured_at' AS TIMESTAMPTZ) AS measured_at,
+         v->>'measurement_type' AS measurement_type, timezone('UTC', TRY_CAST(v->>'measured_at' AS TIMESTAMPTZ)) AS measured_at,
          CASE WHEN CAST(v->>'signal_strength_percentage' AS INTEGER) < 90 THEN 'CHECK SIGNAL' ELSE 'GOOD SIGNAL' END AS signal_status,
          CASE WHEN CAST(v->>'battery_percentage' AS INTEGER) > 80 THEN 'BATTERY GOOD'
               WHEN CAST(v->>'battery_percentage' AS INTEGER) > 50 THEN 'BATTERY OKAY' ELSE 'BATTERY LOW' END AS battery_status,
@@ -487,13 +487,13 @@ WITH m AS (
   SELECT json_extract(v, '$.inventory_requests[' || i || '].adjustment') AS adj
   FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'inventory_requests'), 0) AS BIGINT))) AS i FROM m)
 ), l AS (
-  SELECT TRY_CAST(adj->>'datetime' AS TIMESTAMPTZ) AS ts, CAST(adj->>'reason_id' AS INTEGER) AS reason_id,
+  SELECT timezone('UTC', TRY_CAST(adj->>'datetime' AS TIMESTAMPTZ)) AS ts, CAST(adj->>'reason_id' AS INTEGER) AS reason_id,
          adj->>'reason' AS reason, json_extract(adj, '$.line_items[' || j || ']') AS li
   FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(adj->'line_items'), 0) AS BIGINT))) AS j FROM a)
   WHERE CAST(adj->>'reason_id' AS INTEGER) = 2515
 )
-SELECT to_timestamp(floor(epoch(ts) / 300) * 300) AS window_start,
-       to_timestamp(floor(epoch(ts) / 300) * 300 + 300) AS window_end, reason_id, reason,
+SELECT timezone('UTC', to_timestamp(floor(epoch(ts) / 300) * 300)) AS window_start,
+       timezone('UTC', to_timestamp(floor(epoch(ts) / 300) * 300 + 300)) AS window_end, reason_id, reason,
        count(*) AS num_items, sum(CAST(li->>'quantity_adjusted' AS BIGINT)) AS total_quantity
 FROM l WHERE ts IS NOT NULL GROUP BY ALL
 """
