@@ -497,3 +497,73 @@ SELECT timezone('UTC', to_timestamp(floor(epoch(ts) / 300) * 300)) AS window_sta
        count(*) AS num_items, sum(CAST(li->>'quantity_adjusted' AS BIGINT)) AS total_quantity
 FROM l WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+FLIGHT_STATUS_SQL = """
+WITH m AS (
+  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'flight_batches'
+), f AS (
+  SELECT json_extract(v, '$.flights[' || i || ']') AS f
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'flights'), 0) AS BIGINT))) AS i FROM m)
+)
+SELECT timezone(f->'arrival'->>'timezone', timezone('UTC', strptime(substr(f->'live'->>'updated', 1, 19), '%Y-%m-%dT%H:%M:%S'))) AS update_timestamp,
+       f->'airline'->>'name' AS airline_name, f->'airline'->>'iata' AS airline_iata,
+       f->'flight'->>'number' AS flight_number, f->'departure'->>'airport' AS departuring_from,
+       f->'departure'->>'iata' AS departuring_iata, f->'arrival'->>'airport' AS arriving_at,
+       f->'arrival'->>'iata' AS arriving_iata, f->'arrival'->>'gate' AS arrival_gate,
+       timezone(f->'arrival'->>'timezone', timezone('UTC', strptime(substr(f->'arrival'->>'estimated', 1, 19), '%Y-%m-%dT%H:%M:%S'))) AS arrival_time,
+       CASE WHEN CAST(f->'departure'->>'delay' AS INTEGER) + CAST(f->'arrival'->>'delay' AS INTEGER) > 15
+            THEN 'DELAYED' ELSE 'ON TIME' END AS flight_status,
+       CASE WHEN CAST(f->'live'->>'is_ground' AS BOOLEAN) = false THEN 'IN FLIGHT'
+            WHEN CAST(f->'live'->>'is_ground' AS BOOLEAN) = true
+                 AND coalesce(f->'arrival'->>'actual', '') = '' THEN 'DEPARTING'
+            ELSE 'ARRIVED' END AS flight_stage
+FROM f
+"""
+
+DUPLICATE_CLAIMS_SQL = """
+WITH m AS (
+  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'claim_batches'
+), c AS (
+  SELECT try_strptime(v->>'claim_date', '%Y-%m-%d') AS claim_date, v->>'facility_id' AS facility_id,
+         json_extract(v, '$.claims[' || i || ']') AS c
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'claims'), 0) AS BIGINT))) AS i FROM m)
+)
+SELECT date_trunc('day', claim_date) AS window_start, date_trunc('day', claim_date) + INTERVAL 1 DAY AS window_end,
+       claim_date, facility_id, c->>'member_id' AS member_id, c->>'procedure_code' AS procedure_code,
+       count(*) AS duplicate_claims
+FROM c WHERE claim_date IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+CUSTOMER_TOUCHPOINTS_SQL = """
+SELECT v->>'advertising_id' AS user_id, timezone('UTC', TRY_CAST(v->>'timestamp' AS TIMESTAMPTZ)) AS engagement_datetime,
+       'geolocation' AS engagement_type, v->>'device_id' AS engagement_source_id, v->>'location_guid' AS location_id
+FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'geo_pings')
+UNION ALL
+SELECT v->>'payer_id', timezone('UTC', TRY_CAST(v->>'created_at' AS TIMESTAMPTZ)), 'pos-terminal',
+       v->>'terminal_id', v->>'terminal_location'
+FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'pos_sales')
+"""
+
+POINTER_VELOCITY_SQL = """
+WITH m AS (
+  SELECT msg_offset, CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'pointer_bundles'
+), s AS (
+  SELECT v->>'session_id' AS session_id, msg_offset, i,
+         make_timestamp(TRY_CAST(left(v->>'server_time_millis', 13) AS BIGINT) * 1000) AS server_time,
+         json_extract(v, '$.bundle.pointer_data[' || i || ']') AS d
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'bundle'->'pointer_data'), 0) AS BIGINT))) AS i FROM m)
+), p AS (
+  SELECT session_id, server_time, TRY_CAST(d->>'determined_at' AS BIGINT) AS determined_at,
+         CAST(d->'pos'->>'dx' AS DOUBLE) AS dx, CAST(d->'pos'->>'dy' AS DOUBLE) AS dy,
+         CAST(d->>'size' AS DOUBLE) AS size, msg_offset, i
+  FROM s
+), l AS (
+  SELECT *, lag(determined_at) OVER o AS pd, lag(dx) OVER o AS pdx, lag(dy) OVER o AS pdy
+  FROM p WINDOW o AS (PARTITION BY session_id ORDER BY server_time, determined_at, msg_offset, i)
+)
+SELECT session_id, server_time, determined_at, dx, dy, size, abs(determined_at - pd) AS t_delta,
+       sqrt(pow(dx - pdx, 2) + pow(dy - pdy, 2)) AS d_delta,
+       CASE WHEN abs(determined_at - pd) IS NULL OR abs(determined_at - pd) = 0 THEN 0.0
+            ELSE sqrt(pow(dx - pdx, 2) + pow(dy - pdy, 2)) / abs(determined_at - pd) END AS velocity
+FROM l
+"""
