@@ -75,3 +75,18 @@ def review_search(spark: SparkSession, root: str, queries: DataFrame | None = No
     return hits.join(live.select(F.col("id").alias("vec_id"), "item_id", "review_text"), "vec_id") \
         .select("query_id", "rank", F.col("vec_id").alias("review_id"), "score", "item_id",
                 "review_text")
+
+
+VECTOR_SEARCH_SQL = """
+WITH v AS (
+  SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
+  WHERE embedding IS NOT NULL AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL))
+    AND list_sum(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * x)) > 0
+), s AS (
+  SELECT a.vec_id AS query_id, b.vec_id, list_cosine_similarity(a.e, b.e) AS score
+  FROM v a JOIN v b ON a.vec_id <> b.vec_id
+)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM s
+) WHERE rank <= 20
+"""
