@@ -24,3 +24,22 @@ def test_global_row_number_is_dense_and_ordered(spark):
     got = sorted((r["n"], r["k"]) for r in global_row_number(df, ["k"], "n", chunks=6).collect())
     assert [n for n, _ in got] == list(range(1, 501))
     assert [k for _, k in got] == sorted(keys)
+
+
+def test_lag_splits_a_hot_key_and_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from tributary.operators.windows import lag_columns
+    rnd = random.Random(21)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 else rnd.choice(["a", "b", "c", None])  # one key holds 2/3 of rows
+        rows.append((key, rnd.randint(0, 50), i, rnd.choice([None, rnd.random()])))
+    df = spark.createDataFrame(rows, "k string, t long, o long, v double")
+    order = [F.col("t"), F.col("o")]
+    got = {r["o"]: (r["prev_v"], r["prev_o"]) for r in
+           lag_columns(df, ["k"], order, ["v", "o"], slices=9).collect()}
+    w = Window.partitionBy("k").orderBy(*order)
+    want = {r["o"]: (r["pv"], r["po"]) for r in
+            df.select("o", F.lag("v").over(w).alias("pv"), F.lag("o").over(w).alias("po")).collect()}
+    assert got == want

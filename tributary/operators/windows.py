@@ -20,14 +20,44 @@ def tumbling(df: DataFrame, ts: str, size: str, keys: Sequence[str],
 
 
 def lag_columns(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+                cols: Sequence[str], prefix: str = "prev_", slices: int | None = None) -> DataFrame:
     """Adds the previous row's ``cols`` within each key (null for a key's first row).
 
     ``order`` must be a total order within a key; add tie-breakers (offsets, array positions)
     so the result does not depend on how rows were read.
+
+    A plain window would put every row of a key into one task, so a key holding a third of all
+    rows would be sorted by a single task. Instead the rows are range-partitioned on
+    ``(keys, order)`` into ``slices``, which splits a hot key over several slices; the previous
+    row is looked up inside each (slice, key), and the first row of a key in a slice takes the
+    last row of the preceding non-empty slice when that row has the same key. The table of last
+    rows has one row per slice and is broadcast.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols])
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = list(order)
+    sliced = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+              .withColumn("_slice", F.spark_partition_id()))
+    w = Window.partitionBy("_slice", *keys).orderBy(*order)
+    inner = sliced.select("*", F.lag(F.lit(True)).over(w).alias("_has_prev"),
+                          *[F.lag(c).over(w).alias(prefix + c) for c in cols])
+    ordering = F.struct(*[F.col(k) for k in keys], *order)
+    lasts = (sliced.groupBy("_slice")
+             .agg(F.max_by(F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                                    *[F.col(c).alias(f"_c{i}") for i, c in enumerate(cols)]),
+                           ordering).alias("_last")))
+    # one row per non-empty slice, paired with the next non-empty slice
+    lasts = lasts.withColumn("_next", F.lead("_slice").over(Window.orderBy("_slice")))
+    b = F.broadcast(lasts.select(F.col("_next").alias("_b_slice"), "_last"))
+    cond = F.col("_slice") == F.col("_b_slice")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_last._k{i}"))
+    joined = inner.join(b, cond & F.col("_has_prev").isNull(), "left")
+    from_boundary = F.col("_b_slice").isNotNull()
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(from_boundary, F.col(f"_last._c{i}")).otherwise(F.col(prefix + c)).alias(prefix + c)
+          for i, c in enumerate(cols)])
 
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
