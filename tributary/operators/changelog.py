@@ -121,20 +121,30 @@ def current_rows(envelopes: DataFrame, key: str, seq: Column | None = None) -> D
     return latest.filter(F.col("op") != "d")
 
 
+def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def merge_into(target: DataFrame, changes: DataFrame, keys: Sequence[str],
                seq: str = "last_seq", deleted: str = "_deleted") -> DataFrame:
     """One merge step: remove every key changed in ``changes`` and insert its latest row.
 
     ``target`` and ``changes`` have the same columns, including ``seq`` and the boolean
     ``deleted``. Deleted keys stay in the result as tombstones with their position, so an
-    older change arriving later cannot revive them; readers filter ``deleted``. The step is
-    idempotent: merging the same batch twice gives the same table.
+    older change arriving later cannot revive them; readers filter ``deleted``. Keys compare
+    null-safely (a null key is a key). The step is idempotent: merging the same batch twice
+    gives the same table.
     """
     incoming = latest_per_key(changes, keys, [F.col(seq)])
     touched = incoming.select(*keys)
-    untouched = target.join(touched, list(keys), "left_anti")
+    untouched = target.join(touched, _same_keys(target, touched, keys), "left_anti")
     contested = latest_per_key(
-        target.join(touched, list(keys), "left_semi").unionByName(incoming), keys, [F.col(seq)])
+        target.join(touched, _same_keys(target, touched, keys), "left_semi")
+        .unionByName(incoming.select(*target.columns)), keys, [F.col(seq)])
     return untouched.unionByName(contested.select(*target.columns))
 
 

@@ -120,12 +120,6 @@ def status_codes(lines: DataFrame) -> DataFrame:
     return lines.select("*", f["code"].alias("status_code"))
 
 
-def status_code_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Count of access-log lines per response code (null for lines that do not match)."""
-    return (status_codes(access_lines(spark, root)).groupBy("status_code")
-            .agg(F.count(F.lit(1)).alias("count")))
-
-
 def http_events(spark: SparkSession, root: str) -> DataFrame:
     """Access-log lines as typed HTTP events; a line that does not match gives nulls."""
     lines = access_lines(spark, root)
@@ -185,3 +179,40 @@ p AS (
 SELECT CASE WHEN regexp_matches(line, re) THEN regexp_extract(line, re, 1) END AS status_code, count(*) AS count
 FROM l, p GROUP BY 1
 """
+
+
+def status_code_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Batch form: count of access-log lines per response code."""
+    return (status_codes(access_lines(spark, root)).groupBy("status_code")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def running_status_counts(lines: DataFrame) -> DataFrame:
+    """Running count per status code of a stream of access-log lines (emit in update mode)."""
+    return status_codes(lines).groupBy("status_code").agg(F.count(F.lit(1)).alias("count"))
+
+
+def status_code_counts(spark: SparkSession, root: str, workdir: str | None = None,
+                       slices: int = 3) -> DataFrame:
+    """Live count of access-log lines per response code (null for lines that do not match),
+    kept in a table keyed by status code: the running aggregate emits changed counts each
+    micro-batch and they are upserted into the keyed table."""
+    from tributary.streaming.merge import merge_batch, read_target
+    from tributary.streaming.replay import land_in_order, stream_of
+
+    base = workdir or work_path(spark, "status_code_counts")
+    raw = topic(spark, root, "access_log")
+    land_in_order(raw, f"{base}/landing", "arrived_at", slices)
+    lines = stream_of(spark, f"{base}/landing", raw.schema).select(
+        value_text("msg_value").alias("line"))
+
+    def prepare(b: DataFrame, batch_id: int) -> DataFrame:
+        # a later batch carries the newer running count of a code
+        return b.select("status_code", "count", F.lit(batch_id).cast("bigint").alias("_v"),
+                        F.lit(False).alias("_deleted"))
+
+    q = (running_status_counts(lines).writeStream.outputMode("update")
+         .foreachBatch(merge_batch(f"{base}/table", ["status_code"], "_v", prepare, with_batch_id=True))
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return read_target(spark, f"{base}/table").select("status_code", "count")

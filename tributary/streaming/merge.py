@@ -37,20 +37,44 @@ def latest_version(spark: SparkSession, target: str, before: int) -> DataFrame |
 
 
 def merge_batch(target: str, keys: Sequence[str], seq: str,
-                prepare: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: ``prepare`` turns the raw batch into change rows with the
-    target's columns plus ``seq`` and ``_deleted``; they are merged into the latest version."""
+                prepare: Callable[..., DataFrame], with_batch_id: bool = False,
+                partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: ``prepare`` turns the raw batch (and, with
+    ``with_batch_id``, the batch id) into change rows with the target's columns plus ``seq`` and
+    ``_deleted``; they are merged into the latest version of the target."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = prepare(batch)
-        previous = latest_version(spark, target, batch_id)
-        if previous is None:
-            previous = spark.createDataFrame([], changes.schema)
-        merged = merge_into(previous, changes, keys, seq)
-        merged.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
+        # the batch's change rows are read by both sides of the merge: parse them once
+        changes = (prepare(batch, batch_id) if with_batch_id else prepare(batch)).persist()
+        try:
+            previous = latest_version(spark, target, batch_id)
+            if previous is None:
+                previous = spark.createDataFrame([], changes.schema)
+            merged = merge_into(previous, changes, keys, seq)
+            merged.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target}/v={batch_id}")
+        finally:
+            changes.unpersist()
     return run
 
 
+def versioned_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the sub-folders of ``root`` (one per keyed target)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+
+
+def merge_version(previous: DataFrame | None, changes: DataFrame, keys: Sequence[str], seq: str,
+                  out: str) -> None:
+    spark = changes.sparkSession
+    if previous is None:
+        previous = spark.createDataFrame([], changes.schema)
+    merge_into(previous, changes, keys, seq).write.mode("overwrite").parquet(out)
+
+
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """Live rows of the newest version."""
     latest = latest_version(spark, target, 1 << 62)

@@ -17,13 +17,17 @@ def land_slice(df: DataFrame, landing: str, files: int = 1) -> None:
 
 
 def land_in_order(df: DataFrame, landing: str, order: str, slices: int = 4) -> None:
-    """Land ``df`` as ``slices`` consecutive slices by ``order`` (equal-width ranges)."""
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    """Land ``df`` as ``slices`` consecutive slices by ``order`` (equal-width ranges of a number
+    or a timestamp)."""
+    pos = F.col(order)
+    if dict(df.dtypes)[order].startswith("timestamp"):
+        pos = F.unix_micros(pos)
+    bounds = df.agg(F.min(pos).alias("lo"), F.max(pos).alias("hi")).first()
     if bounds["lo"] is None:
         return
     lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / slices if hi != lo else 1
-    sliced = df.withColumn("_slice", F.least(F.floor((F.col(order) - F.lit(lo)) / F.lit(width)),
+    sliced = df.withColumn("_slice", F.least(F.floor((pos - F.lit(lo)) / F.lit(width)),
                                              F.lit(slices - 1)))
     for i in range(slices):
         land_slice(sliced.filter(F.col("_slice") == i).drop("_slice"), landing)
