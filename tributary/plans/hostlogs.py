@@ -193,7 +193,7 @@ def running_status_counts(lines: DataFrame) -> DataFrame:
 
 
 def status_code_counts(spark: SparkSession, root: str, workdir: str | None = None,
-                       slices: int = 3) -> DataFrame:
+                       slices: int = 2) -> DataFrame:
     """Live count of access-log lines per response code (null for lines that do not match),
     kept in a table keyed by status code: the running aggregate emits changed counts each
     micro-batch and they are upserted into the keyed table."""
