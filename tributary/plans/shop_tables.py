@@ -37,16 +37,17 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CHANGE_LOG)
 
 
-def envelopes(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Parseable change envelopes of ``shop.public.<table>``."""
-    log = topic_messages(change_log(spark, root), TOPIC_PREFIX + table)
-    return read_envelopes(log, ROW_DDL[table])
+def envelopes(spark: SparkSession, root: str, table: str, log: DataFrame | None = None) -> DataFrame:
+    """Parseable change envelopes of ``shop.public.<table>``, from the change log in ``root`` or
+    from an already loaded (e.g. persisted, shared) ``log``."""
+    src = log if log is not None else change_log(spark, root)
+    return read_envelopes(topic_messages(src, TOPIC_PREFIX + table), ROW_DDL[table])
 
 
-def current(spark: SparkSession, root: str, table: str) -> DataFrame:
+def current(spark: SparkSession, root: str, table: str, log: DataFrame | None = None) -> DataFrame:
     """Live rows of a table: the image of the highest-lsn change per key, deletes removed.
     Columns: the row's fields and ``last_seq``."""
-    cur = current_rows(envelopes(spark, root, table), key_of(table))
+    cur = current_rows(envelopes(spark, root, table, log), key_of(table))
     return cur.select("after.*", "last_seq")
 
 
@@ -59,6 +60,6 @@ def customer_fields(img: str = "after") -> list:
             i["status"].alias("status"), epoch_micros(i["registered"]).alias("registered")]
 
 
-def current_customers(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_rows(envelopes(spark, root, "customers"), "id")
+def current_customers(spark: SparkSession, root: str, log: DataFrame | None = None) -> DataFrame:
+    cur = current_rows(envelopes(spark, root, "customers", log), "id")
     return cur.select(*customer_fields("after"), "last_seq")
