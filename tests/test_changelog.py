@@ -76,3 +76,12 @@ def test_merge_keeps_tombstones_and_is_idempotent(spark):
     late = spark.createDataFrame([(1, "old", 4, False)], schema)
     after_late = {r["id"]: (r["v"], r["_deleted"]) for r in merge_into(once, late, ["id"]).collect()}
     assert after_late == {1: (None, True), 2: ("y", False), 3: ("z2", False)}
+
+
+def test_diff_keyed_emits_retractions(spark):
+    from tributary.operators.changelog import diff_keyed
+    schema = "k long, v string"
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], schema)
+    new = spark.createDataFrame([(2, "b2"), (3, None), (4, "d")], schema)
+    got = sorted((r["k"], r["_op"], r["v"]) for r in diff_keyed(old, new, ["k"], F.lit(7)).collect())
+    assert got == [(1, "-D", "a"), (2, "+U", "b2"), (2, "-U", "b"), (4, "+I", "d")]

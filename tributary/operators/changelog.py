@@ -150,3 +150,22 @@ def merge_into(target: DataFrame, changes: DataFrame, keys: Sequence[str],
 
 def live(table: DataFrame, deleted: str = "_deleted") -> DataFrame:
     return table.filter(~F.col(deleted)).drop(deleted)
+
+
+def diff_keyed(old: DataFrame, new: DataFrame, keys: Sequence[str], seq: Column) -> DataFrame:
+    """The changelog that turns ``old`` into ``new`` (same columns, unique ``keys``): ``-D``
+    for rows that disappeared, ``+I`` for new rows, ``-U``/``+U`` pairs for changed rows;
+    unchanged rows emit nothing. ``seq`` becomes the ``_seq`` of every emitted row."""
+    values = [c for c in old.columns if c not in keys]
+    o = old.select(*keys, F.struct(*values).alias("_old"))
+    n = new.select(*keys, F.struct(*values).alias("_new"))
+    j = o.join(n, list(keys), "full_outer")
+    kinds = (F.when(F.col("_new").isNull(), F.array(F.struct(F.lit("-D").alias("_op"), F.col("_old").alias("_row"))))
+             .when(F.col("_old").isNull(), F.array(F.struct(F.lit("+I").alias("_op"), F.col("_new").alias("_row"))))
+             .when(~F.col("_old").eqNullSafe(F.col("_new")),
+                   F.array(F.struct(F.lit("-U").alias("_op"), F.col("_old").alias("_row")),
+                           F.struct(F.lit("+U").alias("_op"), F.col("_new").alias("_row"))))
+             .otherwise(F.array().cast("array<struct<_op: string, _row: struct<%s>>>" % ", ".join(
+                 f"`{f.name}`: {f.dataType.simpleString()}" for f in old.select(*values).schema.fields))))
+    out = j.select(*keys, F.inline(kinds))
+    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values], "_op", seq.alias("_seq"))
