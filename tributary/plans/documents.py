@@ -58,21 +58,73 @@ def vector_search_approx(spark: SparkSession, root: str, k: int = TOP_K,
     return approx_search(v, v, k, candidates)
 
 
+INDEX_SCHEMA = ("id bigint, item_id string, review_text string, text_hash string, "
+                "vec array<double>, last_seq bigint, _deleted boolean")
+
+
+def _index_batch(target: str, encoder):
+    """``foreachBatch`` body keeping the review index: the batch's latest change per review is
+    compared with the indexed text by hash; only new or changed texts are embedded, unchanged
+    ones keep their vector, deleted reviews become tombstones (and leave search)."""
+    from tributary.operators.changelog import latest_per_key, merge_into, read_envelopes, row_image
+    from tributary.plans.shop_tables import ROW_DDL, TOPIC_PREFIX
+    from tributary.sources import topic_messages
+    from tributary.streaming.merge import latest_version
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        env = read_envelopes(topic_messages(batch, TOPIC_PREFIX + "reviews"), ROW_DDL["reviews"])
+        ch = env.select(row_image()["id"].alias("id"), F.col("after.item_id").alias("item_id"),
+                        F.col("after.review_text").alias("review_text"),
+                        F.col("source.lsn").alias("last_seq"), (F.col("op") == "d").alias("_deleted"))
+        ch = latest_per_key(ch, ["id"], [F.col("last_seq")]).withColumn(
+            "text_hash", F.sha2(F.coalesce("review_text", F.lit("")), 256))
+        prev = latest_version(spark, target, batch_id)
+        if prev is None:
+            prev = spark.createDataFrame([], INDEX_SCHEMA)
+        known = prev.select("id", F.col("text_hash").alias("_h"), F.col("vec").alias("_v"))
+        j = ch.join(known, "id", "left")
+        reuse = j.filter(F.col("_deleted") | (F.col("text_hash") == F.col("_h"))).select(
+            "id", "item_id", "review_text", "text_hash",
+            F.when(~F.col("_deleted"), F.col("_v")).alias("vec"), "last_seq", "_deleted")
+        fresh = j.filter(~F.col("_deleted") & ~F.coalesce(F.col("text_hash") == F.col("_h"), F.lit(False)))
+        fresh = fresh.select("id", "item_id", "review_text", "text_hash",
+                             embed(F.col("review_text"), encoder).alias("vec"), "last_seq", "_deleted")
+        merge_into(prev, reuse.unionByName(fresh), ["id"]).write.mode("overwrite") \
+            .parquet(f"{target}/v={batch_id}")
+    return run
+
+
 def review_search(spark: SparkSession, root: str, queries: DataFrame | None = None,
-                  k: int = TOP_K, encoder=None) -> DataFrame:
-    """Reviews kept searchable: one embedding per live review (only reviews whose text changed
-    need re-embedding; deleted ones leave the index), then text queries answered by the nearest
-    reviews. Without ``queries`` (columns ``query_id``, ``text``) every live review's text is used
-    as a query against the others."""
-    from tributary.plans.shop import review_index_sync
+                  k: int = TOP_K, encoder=None, workdir: str | None = None,
+                  slices: int = 2) -> DataFrame:
+    """Reviews kept searchable, then text queries answered by the nearest reviews.
+
+    A stream over the review change topic keeps one embedding per live review in an index
+    table (see :func:`_index_batch`): only new or changed texts are embedded, deleted reviews
+    are removed. Queries (columns ``query_id``, ``text``) are embedded with the same encoder and
+    searched exactly by cosine. Without ``queries`` every indexed review's text is used as a
+    query against the other reviews.
+    """
+    from tributary.plans.shop_tables import TOPIC_PREFIX, change_log
+    from tributary.session import work_path
+    from tributary.streaming.merge import read_target
+    from tributary.streaming.replay import land_in_order, stream_of
+
     enc = encoder or hashing_encoder()
-    live = review_index_sync(spark, root)
-    index = live.select(F.col("id"), embed(F.col("review_text"), enc).alias("vec"))
-    q = queries if queries is not None else live.select(F.col("id").alias("query_id"),
-                                                        F.col("review_text").alias("text"))
-    qv = q.select(F.col("query_id").alias("id"), embed(F.col("text"), enc).alias("vec"))
+    base = workdir or work_path(spark, "review_index")
+    raw = change_log(spark, root).filter(F.col("topic") == TOPIC_PREFIX + "reviews")
+    land_in_order(raw, f"{base}/landing", "arrived_at", slices)
+    q = (stream_of(spark, f"{base}/landing", raw.schema).writeStream
+         .foreachBatch(_index_batch(f"{base}/index", enc))
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    index = read_target(spark, f"{base}/index")
+    qs = queries if queries is not None else index.select(F.col("id").alias("query_id"),
+                                                          F.col("review_text").alias("text"))
+    qv = qs.select(F.col("query_id").alias("id"), embed(F.col("text"), enc).alias("vec"))
     hits = exact_search(usable_vectors(qv, "id", "vec"), usable_vectors(index, "id", "vec"), k)
-    return hits.join(live.select(F.col("id").alias("vec_id"), "item_id", "review_text"), "vec_id") \
+    return hits.join(index.select(F.col("id").alias("vec_id"), "item_id", "review_text"), "vec_id") \
         .select("query_id", "rank", F.col("vec_id").alias("review_id"), "score", "item_id",
                 "review_text")
 
