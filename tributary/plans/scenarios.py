@@ -39,6 +39,41 @@ def summarize_clicks(c: DataFrame) -> DataFrame:
                       "total_seconds_on_site", "avg_percent_viewed")
 
 
+# Late deliveries arrive up to 1.5 hours after their event time; the streaming form waits
+# longer than that before it forgets a window, so its final table equals the batch result.
+CLICK_LATENESS = "2 hours"
+
+
+def click_events(messages: DataFrame) -> DataFrame:
+    """Raw clickstream messages (batch or stream) as click events with their event time."""
+    from tributary.plans.messages import PAYLOAD_DDL
+    from tributary.sources import value_text
+    v = F.from_json(value_text("msg_value"), PAYLOAD_DDL["clickstream"])
+    return messages.select(
+        F.try_to_timestamp(v["event_datetime"], F.lit(CLOCK)).alias("event_time"),
+        v["site_id"].alias("site_id"), v["user_id"].alias("user_id"),
+        v["engagement"]["seconds_on_data"].alias("seconds"),
+        v["engagement"]["percent_viewed"].alias("percent")).filter(F.col("event_time").isNotNull())
+
+
+def start_clickstream_summary(messages: DataFrame, target: str, checkpoint: str,
+                              lateness: str = CLICK_LATENESS, once: bool = False):
+    """Streaming form: hourly summaries of a stream of raw click messages, upserted into a
+    table keyed by (window_start, site_id, user_id). The watermark bounds the aggregation state;
+    update mode re-emits a window whenever a late click changes it."""
+    from tributary.streaming.merge import merge_batch
+    agg = summarize_clicks(click_events(messages).withWatermark("event_time", lateness))
+
+    def prepare(b: DataFrame, batch_id: int) -> DataFrame:
+        return b.withColumn("_v", F.lit(batch_id).cast("bigint")).withColumn("_deleted", F.lit(False))
+
+    w = (agg.writeStream.outputMode("update")
+         .foreachBatch(merge_batch(target, ["window_start", "site_id", "user_id"], "_v", prepare,
+                                   with_batch_id=True))
+         .option("checkpointLocation", checkpoint))
+    return (w.trigger(availableNow=True) if once else w).start()
+
+
 def clickstream_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per hour, site and user: pages visited, total seconds on the pages and mean percent viewed."""
     return summarize_clicks(clicks(spark, root).filter(F.col("event_time").isNotNull()))
