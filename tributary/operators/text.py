@@ -7,8 +7,8 @@ chunk text is cut out by Spark, so every chunk can be traced back to its documen
 
 from __future__ import annotations
 
-import hashlib
 import re
+import zlib
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -114,8 +114,8 @@ def hashing_encoder(dim: int = 384) -> Callable[[pd.Series], list[np.ndarray]]:
     model by passing any function with the same signature to :func:`embed`.
     """
     def bucket(token: str) -> tuple[int, float]:
-        h = int.from_bytes(hashlib.blake2b(token.encode("utf-8"), digest_size=8).digest(), "little")
-        return h % dim, (1.0 if (h >> 63) & 1 else -1.0)
+        h = zlib.crc32(token.encode("utf-8"))  # stable across processes, unlike hash()
+        return h % dim, (1.0 if (h >> 31) & 1 else -1.0)
 
     def encode(texts: pd.Series) -> list[np.ndarray]:
         out = []
