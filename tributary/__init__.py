@@ -7,7 +7,7 @@ Sub-packages:
 * ``operators`` - reusable DataFrame -> DataFrame building blocks (changelogs, merges,
   windows, transactions, text and vectors).
 * ``plans``     - the end-to-end jobs, each a function of ``(spark, tables_dir)``.
-* ``streaming`` - Structured Streaming drivers: replay, foreachBatch merges, resumable sinks.
+* ``streaming`` - Structured Streaming runners: replay, foreachBatch merges, resumable sinks.
 """
 
 __version__ = "0.1.0"

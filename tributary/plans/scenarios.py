@@ -402,7 +402,7 @@ FROM c WHERE ts IS NOT NULL
 GROUP BY ALL
 """
 
-# Reference SQL (DuckDB) for jobs whose result the SQL states completely. The event-log views are
+# DuckDB SQL stating the same results as jobs above, used as independent checks. The event-log views are
 # named after their tables; JSON values are decoded from the binary message value.
 
 _CLICKS_SQL = """
