@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,6 +52,3 @@ def service_enrich(df: DataFrame, key: str, fetch: Callable[[pd.Series], pd.Data
     fetched = keys.mapInPandas(call, f"key string, {result_ddl}")
     return df.join(fetched, df[key] == fetched["key"], "left").drop(fetched["key"])
 
-
-def key_columns(cols: Sequence[str]) -> list:
-    return [F.col(c) for c in cols]
