@@ -3,6 +3,8 @@
 import json
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tributary.operators.changelog import (
@@ -85,3 +87,33 @@ def test_diff_keyed_emits_retractions(spark):
     new = spark.createDataFrame([(2, "b2"), (3, None), (4, "d")], schema)
     got = sorted((r["k"], r["_op"], r["v"]) for r in diff_keyed(old, new, ["k"], F.lit(7)).collect())
     assert got == [(1, "-D", "a"), (2, "+U", "b2"), (2, "-U", "b"), (4, "+I", "d")]
+
+
+CHANGE = st.tuples(st.integers(0, 4), st.integers(0, 30), st.booleans(), st.sampled_from("abc"))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(CHANGE, max_size=25), st.integers(1, 4), st.randoms())
+def test_merges_in_any_split_and_order_equal_latest_per_key(spark, changes, parts, rnd):
+    # changes are (key, seq, deleted, value); a replayed batch is merged twice
+    seen, uniq = set(), []
+    for k, s, d, v in changes:
+        if (k, s) not in seen:
+            seen.add((k, s))
+            uniq.append((k, s, d, v))
+    schema = "k int, last_seq int, _deleted boolean, v string"
+    target = spark.createDataFrame([], schema)
+    shuffled = uniq[:]
+    rnd.shuffle(shuffled)
+    for i in range(parts):
+        chunk = shuffled[i::parts]
+        batch = spark.createDataFrame(chunk, schema)
+        target = merge_into(target, batch, ["k"])
+        target = merge_into(target, batch, ["k"])
+        target = spark.createDataFrame(target.collect(), schema)
+    got = {r["k"]: r["v"] for r in target.collect() if not r["_deleted"]}
+    latest = {}
+    for k, s, d, v in uniq:
+        if k not in latest or s > latest[k][0]:
+            latest[k] = (s, d, v)
+    assert got == {k: v for k, (s, d, v) in latest.items() if not d}

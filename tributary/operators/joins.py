@@ -52,3 +52,15 @@ def service_enrich(df: DataFrame, key: str, fetch: Callable[[pd.Series], pd.Data
     fetched = keys.mapInPandas(call, f"key string, {result_ddl}")
     return df.join(fetched, df[key] == fetched["key"], "left").drop(fetched["key"])
 
+
+
+def lookup_udf(mapping: dict, return_type: str = "string"):
+    """A vectorized scalar function that looks keys up in a small fixed mapping (bounded by the
+    caller; it is shipped to every task). Register it with ``spark.udf.register`` to call it
+    from SQL."""
+    table = dict(mapping)
+
+    @F.pandas_udf(return_type)
+    def lookup(keys: pd.Series) -> pd.Series:
+        return keys.map(table)
+    return lookup

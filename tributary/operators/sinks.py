@@ -12,8 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def append_json(df: DataFrame, path: str) -> str:
-    """Append rows as JSON records (one ``value`` per row, nulls written out)."""
+class NotAppendOnly(ValueError):
+    """An append-only sink was given a changelog that updates or deletes rows."""
+
+
+def append_json(df: DataFrame, path: str, op: str = "_op") -> str:
+    """Append rows as JSON records (one ``value`` per row, nulls written out).
+
+    A changelog (a frame with an ``op`` column) is accepted only if every row is an insert
+    (``+I``); updates and deletes need an upsert sink instead.
+    """
+    if op in df.columns:
+        if df.filter(F.col(op) != "+I").limit(1).count() > 0:
+            raise NotAppendOnly("the input updates or deletes rows; use an upsert sink")
+        df = df.drop(op)
     (df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
      .write.mode("append").text(path))
     return path

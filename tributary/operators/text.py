@@ -131,6 +131,23 @@ def hashing_encoder(dim: int = 384) -> Callable[[pd.Series], list[np.ndarray]]:
     return encode
 
 
+def make_encoder(mode: str = "local", client: Callable[[list[str]], list] | None = None,
+                 dim: int = 384) -> Callable[[pd.Series], list[np.ndarray]]:
+    """Pick the embedding backend by a setting: ``local`` computes vectors in the Python worker,
+    ``remote`` sends each Arrow batch of texts to ``client`` (a model service) in one call.
+    Any other mode is an error."""
+    if mode == "local":
+        return hashing_encoder(dim)
+    if mode == "remote":
+        if client is None:
+            raise ValueError("remote embedding needs a client")
+
+        def remote(texts: pd.Series) -> list[np.ndarray]:
+            return [np.asarray(v, dtype=float) for v in client(texts.fillna("").tolist())]
+        return remote
+    raise ValueError(f"unknown embedding mode: {mode!r}")
+
+
 def embed(text: Column, encoder: Callable[[pd.Series], list[np.ndarray]] | None = None) -> Column:
     """Vector column from a text column, computed per Arrow batch. The encoder is created on
     the driver and shipped with the UDF; a model-backed encoder should load lazily on first
