@@ -69,10 +69,12 @@ def _index_batch(target: str, encoder):
     from tributary.operators.changelog import latest_per_key, merge_into, read_envelopes, row_image
     from tributary.plans.shop_tables import ROW_DDL, TOPIC_PREFIX
     from tributary.sources import topic_messages
-    from tributary.streaming.merge import latest_version
+    from tributary.streaming.merge import committed_batches, latest_version, write_batch_once
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_id in committed_batches(spark, target):
+            return
         env = read_envelopes(topic_messages(batch, TOPIC_PREFIX + "reviews"), ROW_DDL["reviews"])
         ch = env.select(row_image()["id"].alias("id"), F.col("after.item_id").alias("item_id"),
                         F.col("after.review_text").alias("review_text"),
@@ -90,8 +92,7 @@ def _index_batch(target: str, encoder):
         fresh = j.filter(~F.col("_deleted") & ~F.coalesce(F.col("text_hash") == F.col("_h"), F.lit(False)))
         fresh = fresh.select("id", "item_id", "review_text", "text_hash",
                              embed(F.col("review_text"), encoder).alias("vec"), "last_seq", "_deleted")
-        merge_into(prev, reuse.unionByName(fresh), ["id"]).write.mode("overwrite") \
-            .parquet(f"{target}/v={batch_id}")
+        write_batch_once(merge_into(prev, reuse.unionByName(fresh), ["id"]), target, batch_id)
     return run
 
 

@@ -1,14 +1,16 @@
-"""Keyed targets maintained by periodic merges in ``foreachBatch``.
+"""Keyed targets and per-batch outputs maintained in ``foreachBatch``, safe under replays.
 
-Without a table format that supports ``MERGE INTO``, each merge writes a new version of the
-target under ``v=<batch id>`` and never overwrites the version it reads. Deleted keys are kept
-as tombstones with their position, so a change that arrives late cannot revive them. A batch
-that is replayed after a failure writes the same version again (overwrite of its own folder),
-so the target is unchanged by replays.
+Without a table format that supports ``MERGE INTO``, each micro-batch writes a new version of
+a target into its own attempt folder ``v=<batch id>.<attempt>`` and never touches the version
+it reads. A version counts once its ``_SUCCESS`` marker exists; a batch whose version is
+already committed (a replay after a failure) writes nothing, and a half-written attempt of a
+lost executor is simply never read. Deleted keys are kept as tombstones with their position,
+so a change that arrives late cannot revive them. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +19,52 @@ from pyspark.sql import functions as F
 from tributary.operators.changelog import merge_into
 
 
-def latest_version(spark: SparkSession, target: str, before: int) -> DataFrame | None:
-    """The newest version of the target written by an earlier batch, if any."""
+def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed attempt folder per batch id under ``root`` (one per batch; identical if several)."""
+    jvm, path, fs = _fs(spark, root)
     if not fs.exists(path):
-        return None
-    versions = []
+        return {}
+    out: dict[int, str] = {}
     for st in fs.listStatus(path):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v="):
-            v = int(name[2:])
-            if v < before and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                versions.append(v)
-    if not versions:
+            batch = int(name[2:].split(".")[0])
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.setdefault(batch, st.getPath().toString())
+    return out
+
+
+def write_batch_once(df: DataFrame, root: str, batch_id: int,
+                     partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the output of ``batch_id`` under ``root`` unless that batch already
+    committed one; each attempt gets a new folder."""
+    if batch_id in committed_batches(df.sparkSession, root):
+        return
+    (df.write.mode("errorifexists").partitionBy(*partition_by)
+     .parquet(f"{root}/v={batch_id}.{uuid.uuid4().hex[:12]}"))
+
+
+def latest_version(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+    """The newest committed version written by a batch before ``before``, if any."""
+    done = {b: p for b, p in committed_batches(spark, root).items() if b < before}
+    if not done:
+        return None
+    return spark.read.parquet(done[max(done)])
+
+
+def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """The union of every committed batch output under ``root``."""
+    paths = [p for _, p in sorted(committed_batches(spark, root).items())]
+    if not paths:
         return None
-    return spark.read.parquet(f"{target}/v={max(versions)}")
+    r = spark.read.schema(schema) if schema else spark.read
+    return r.parquet(*paths)
 
 
 def merge_batch(target: str, keys: Sequence[str], seq: str,
@@ -44,37 +75,20 @@ def merge_batch(target: str, keys: Sequence[str], seq: str,
     ``_deleted``; they are merged into the latest version of the target."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_id in committed_batches(spark, target):
+            return
         # the batch's change rows are read by both sides of the merge: parse them once
         changes = (prepare(batch, batch_id) if with_batch_id else prepare(batch)).persist()
         try:
             previous = latest_version(spark, target, batch_id)
             if previous is None:
                 previous = spark.createDataFrame([], changes.schema)
-            merged = merge_into(previous, changes, keys, seq)
-            merged.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target}/v={batch_id}")
+            write_batch_once(merge_into(previous, changes, keys, seq), target, batch_id, partition_by)
         finally:
             changes.unpersist()
     return run
 
 
-def versioned_folders(spark: SparkSession, root: str) -> list[str]:
-    """Names of the sub-folders of ``root`` (one per keyed target)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
-
-
-def merge_version(previous: DataFrame | None, changes: DataFrame, keys: Sequence[str], seq: str,
-                  out: str) -> None:
-    spark = changes.sparkSession
-    if previous is None:
-        previous = spark.createDataFrame([], changes.schema)
-    merge_into(previous, changes, keys, seq).write.mode("overwrite").parquet(out)
-
-
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """Live rows of the newest version."""
     latest = latest_version(spark, target, 1 << 62)
