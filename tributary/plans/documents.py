@@ -143,3 +143,9 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM s
 ) WHERE rank <= 20
 """
+
+DOCUMENT_TEXT_NORMALIZE_SQL = """
+SELECT doc_id, regexp_replace(text, '\\n{2,}', chr(10), 'g') AS text,
+       CAST(length(regexp_replace(text, '\\n{2,}', chr(10), 'g')) AS INTEGER) AS n_chars
+FROM documents
+"""
