@@ -144,3 +144,14 @@ FROM ch LEFT JOIN LATERAL (
 UNION ALL
 SELECT change_offset, 'message', tx_id, op, NULL, NULL, NULL, NULL FROM msg WHERE prefix <> 'audit'
 """
+
+OUTBOX_ROUTER_SQL = f"""
+WITH m AS ({_MESSAGES_SQL}), o AS (
+  SELECT CAST(p->'source'->>'lsn' AS BIGINT) AS lsn,
+         CAST(decode(from_base64(p->'message'->>'content')) AS JSON) AS c
+  FROM m WHERE (p->>'op') = 'm' AND (p->'message'->>'prefix') = 'outbox'
+)
+SELECT DISTINCT c->>'id' AS message_id, c->>'aggregate_type' AS topic, c->>'aggregate_id' AS key,
+       CAST(c->'payload' AS VARCHAR) AS value, lsn
+FROM o
+"""
