@@ -41,3 +41,18 @@ def test_approx_search_recall(spark):
     truth = brute(ids, X, 10)
     hits = sum(1 for r in got if r["vec_id"] in truth[r["query_id"]])
     assert hits / (10 * len(ids)) >= 0.9
+
+
+def test_ivf_on_clustered_vectors_and_fallback_keep_recall(spark):
+    from tributary.operators.vectors import estimated_recall, ivf_search, search_with_recall
+    rng = np.random.default_rng(4)
+    centers = rng.normal(size=(8, 16)) * 5
+    X = np.vstack([c + rng.normal(size=(60, 16)) * 0.3 for c in centers])
+    df = spark.createDataFrame([(int(i), [float(x) for x in X[i]]) for i in range(len(X))],
+                               "id long, vec array<double>")
+    exact = exact_search(df, df, k=10)
+    assert estimated_recall(ivf_search(df, df, k=10, candidates=80), exact) >= 0.9
+    # isotropic vectors: the inverted file misses, the recall check switches to the quantized scan
+    df2, ids, Y = frame(spark, rng, 300, 16)
+    got = search_with_recall(df2, df2, k=10, candidates=60, sample_queries=50)
+    assert estimated_recall(got, exact_search(df2, df2, k=10)) >= 0.9

@@ -128,3 +128,75 @@ def approx_search(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates
     cluster structure, where partition-based indexes degrade.
     """
     return _blocked(queries, corpus, _approx_top_k(k, candidates), k, block_rows)
+
+
+def ivf_search(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates: int = 100,
+               cluster_size: int = 50, seed: int = 7) -> DataFrame:
+    """Top ``k`` by cosine among about ``candidates`` vectors per query, chosen by an inverted
+    file: k-means (cosine) clusters of about ``cluster_size`` vectors; a query probes its own
+    cluster and the clusters whose centroids are nearest to it, enough to cover about
+    ``candidates`` vectors. Work per query is bounded by ``candidates``, so the search scales
+    linearly with the number of queries. Queries meet clusters only through equi-joins on
+    cluster ids; the cluster-neighbour table has ``clusters x probes`` rows. Scores are exact.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    def unit(col):
+        n = F.sqrt(F.aggregate(col, F.lit(0.0), lambda a, x: a + x * x))
+        return F.transform(col, lambda x: x / n)
+
+    def cos(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+
+    nc = corpus.count()
+    n_clusters = max(1, min(nc, round(nc / cluster_size)))
+    probes = max(1, min(n_clusters, math.ceil(candidates * n_clusters / max(nc, 1))))
+    train = corpus.select("id", array_to_vector(unit(F.col("vec"))).alias("features"))
+    model = KMeans(k=n_clusters, seed=seed, maxIter=10, initSteps=1,
+                   distanceMeasure="cosine").fit(train)
+    centers = np.array([np.asarray(c) for c in model.clusterCenters()], dtype=np.float64)
+    centers = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
+    sim = centers @ centers.T
+    # the model's centroids are already on the driver; their neighbour lists are small
+    neighbours = [(int(a), int(b)) for a in range(len(centers))
+                  for b in np.lexsort((np.arange(len(centers)), -sim[a]))[:probes]]
+    spark = corpus.sparkSession
+    probe = spark.createDataFrame(neighbours, "cluster int, probe int")
+    members = model.transform(train).select("id", F.col("prediction").alias("probe"))
+    qtrain = queries.select(F.col("id").alias("query_id"),
+                            array_to_vector(unit(F.col("vec"))).alias("features"),
+                            unit(F.col("vec")).alias("qvec"))
+    assigned = model.transform(qtrain).select("query_id", "qvec", F.col("prediction").alias("cluster"))
+    cand = (assigned.join(probe, "cluster").join(members, "probe")
+            .filter(F.col("id") != F.col("query_id"))
+            .join(corpus.select("id", unit(F.col("vec")).alias("cvec")), "id"))
+    cand = cand.select("query_id", F.col("id").alias("vec_id"),
+                       cos(F.col("qvec"), F.col("cvec")).alias("score"))
+    return rank_top_k(cand, k)
+
+
+def estimated_recall(found: DataFrame, exact: DataFrame) -> float:
+    """Share of the exact result pairs that ``found`` also returns."""
+    total = exact.count()
+    if total == 0:
+        return 1.0
+    hit = exact.join(found.select("query_id", "vec_id"), ["query_id", "vec_id"], "left_semi").count()
+    return hit / total
+
+
+def search_with_recall(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates: int = 100,
+                       min_recall: float = 0.9, sample_queries: int = 200) -> DataFrame:
+    """Approximate search that keeps a recall bound: the inverted file is tried first, and its
+    recall is measured on a fixed hash-selected set of about ``sample_queries`` queries against
+    the exact answer. If it falls below ``min_recall`` (vectors without cluster structure), the
+    quantized scan, whose recall does not depend on clustering, answers all queries instead."""
+    nq = queries.count()
+    if nq == 0:
+        return approx_search(queries, corpus, k, candidates)
+    buckets = max(1, nq // sample_queries)
+    probe_q = queries.filter(F.pmod(F.xxhash64("id"), F.lit(buckets)) == 0)
+    ivf_probe = ivf_search(probe_q, corpus, k, candidates)
+    if estimated_recall(ivf_probe, exact_search(probe_q, corpus, k)) >= min_recall:
+        return ivf_search(queries, corpus, k, candidates)
+    return approx_search(queries, corpus, k, candidates)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.text import chunk_documents, collapse_newlines, embed, hashing_encoder
-from tributary.operators.vectors import approx_search, exact_search, usable_vectors
+from tributary.operators.vectors import exact_search, search_with_recall, usable_vectors
 from tributary.sources import read_table
 
 TOP_K = 20
@@ -53,9 +53,10 @@ def vector_search(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
 
 def vector_search_approx(spark: SparkSession, root: str, k: int = TOP_K,
                          candidates: int = CANDIDATES) -> DataFrame:
-    """The same search answered from about ``candidates`` index candidates per query."""
+    """The same search answered from about ``candidates`` index candidates per query, with the
+    index chosen so that measured recall stays at or above 90%."""
     v = _embeddings(spark, root)
-    return approx_search(v, v, k, candidates)
+    return search_with_recall(v, v, k, candidates, min_recall=0.9)
 
 
 INDEX_SCHEMA = ("id bigint, item_id string, review_text string, text_hash string, "
