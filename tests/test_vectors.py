@@ -54,5 +54,5 @@ def test_ivf_on_clustered_vectors_and_fallback_keep_recall(spark):
     assert estimated_recall(ivf_search(df, df, k=10, candidates=80), exact) >= 0.9
     # isotropic vectors: the inverted file misses, the recall check switches to the quantized scan
     df2, ids, Y = frame(spark, rng, 300, 16)
-    got = search_with_recall(df2, df2, k=10, candidates=60, sample_queries=50)
+    got = search_with_recall(df2, df2, k=10, candidates=60, sample_queries=50, scan_pairs_max=0)
     assert estimated_recall(got, exact_search(df2, df2, k=10)) >= 0.9

@@ -185,14 +185,21 @@ def estimated_recall(found: DataFrame, exact: DataFrame) -> float:
     return hit / total
 
 
+# Up to this many (query, vector) pairs the int8 scan is cheap enough to run outright.
+SCAN_PAIRS_MAX = 10_000_000_000
+
+
 def search_with_recall(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates: int = 100,
-                       min_recall: float = 0.9, sample_queries: int = 200) -> DataFrame:
-    """Approximate search that keeps a recall bound: the inverted file is tried first, and its
-    recall is measured on a fixed hash-selected set of about ``sample_queries`` queries against
-    the exact answer. If it falls below ``min_recall`` (vectors without cluster structure), the
-    quantized scan, whose recall does not depend on clustering, answers all queries instead."""
+                       min_recall: float = 0.9, sample_queries: int = 200,
+                       scan_pairs_max: int = SCAN_PAIRS_MAX) -> DataFrame:
+    """Approximate search that keeps a recall bound.
+
+    While queries x vectors stays below ``scan_pairs_max`` the quantized scan answers directly.
+    Beyond it the inverted file is tried, and its recall is measured on a fixed hash-selected
+    set of about ``sample_queries`` queries against the exact answer; if it falls below
+    ``min_recall`` (vectors without cluster structure) the quantized scan answers instead."""
     nq = queries.count()
-    if nq == 0:
+    if nq == 0 or nq * corpus.count() <= scan_pairs_max:
         return approx_search(queries, corpus, k, candidates)
     buckets = max(1, nq // sample_queries)
     probe_q = queries.filter(F.pmod(F.xxhash64("id"), F.lit(buckets)) == 0)
