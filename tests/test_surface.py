@@ -60,3 +60,13 @@ def test_encoder_modes(spark):
     local = make_encoder("local", dim=16)
     v = np.array(df.select(embed(F.col("t"), local)).first()[0])
     assert v.shape == (16,) and abs(np.linalg.norm(v) - 1.0) < 1e-9
+
+
+def test_line_protocol_escapes(spark):
+    from tributary.plans.ingest import line_protocol
+    df = spark.createDataFrame([("event", "/a b,c", 'say "hi"', None, "2026-03-02T00:00:00Z")],
+                               "m string, t string, f string, g string, ts string")
+    from tributary.functions import iso_timestamp
+    line = df.select(line_protocol(F.col("m"), {"path": F.col("t")}, {"f": F.col("f"), "g": F.col("g")},
+                                   iso_timestamp(F.col("ts")))).first()[0]
+    assert line == 'event,path=/a\\ b\\,c f="say \\"hi\\"" 1772409600000000000'
