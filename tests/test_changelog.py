@@ -117,3 +117,19 @@ def test_merges_in_any_split_and_order_equal_latest_per_key(spark, changes, part
         if k not in latest or s > latest[k][0]:
             latest[k] = (s, d, v)
     assert got == {k: v for k, (s, d, v) in latest.items() if not d}
+
+
+def test_committed_listing_without_jvm_matches(spark):
+    from tributary.session import work_path
+    from tributary.streaming.merge import (
+        _list_committed_arrow, _list_committed_jvm, committed_batches, write_batch_once,
+    )
+    root = work_path(spark, "listing")
+    df = spark.createDataFrame([(1,)], "x int")
+    write_batch_once(df, root, 0)
+    write_batch_once(df, root, 0)
+    write_batch_once(df, root, 3)
+    assert sorted(committed_batches(spark, root)) == [0, 3]
+    def names(items):
+        return sorted(n for n, _ in items)
+    assert names(_list_committed_arrow(root.replace("file:", ""))) == names(_list_committed_jvm(spark, root))

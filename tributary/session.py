@@ -48,12 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     as the checkpoint directory of this session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-ckpt-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session has no local context: only local tests get here
+        return tempfile.mkdtemp(prefix="tributary-ckpt-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

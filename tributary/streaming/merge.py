@@ -19,24 +19,46 @@ from pyspark.sql import functions as F
 from tributary.operators.changelog import merge_into
 
 
-def _fs(spark: SparkSession, root: str):
+def _list_committed_jvm(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """(folder name, full path) of committed sub-folders, through Hadoop's file system (works
+    for every store the cluster can write)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
-    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [(st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(path)
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+
+
+def _list_committed_arrow(root: str) -> list[tuple[str, str]]:
+    """The same listing through Arrow's file systems, for sessions without a JVM handle
+    (Spark Connect)."""
+    from pyarrow import fs as pafs
+    filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
+    try:
+        infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    except FileNotFoundError:
+        return []
+    out = []
+    for info in infos:
+        if info.type == pafs.FileType.Directory:
+            marker = filesystem.get_file_info(f"{info.path}/_SUCCESS")
+            if marker.type == pafs.FileType.File:
+                out.append((info.base_name, root.rstrip("/") + "/" + info.base_name))
+    return out
 
 
 def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed attempt folder per batch id under ``root`` (one per batch; identical if several)."""
-    jvm, path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return {}
+    try:
+        listed = _list_committed_jvm(spark, root)
+    except Exception:  # no JVM handle in this session: list with Arrow instead
+        listed = _list_committed_arrow(root)
     out: dict[int, str] = {}
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            batch = int(name[2:].split(".")[0])
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.setdefault(batch, st.getPath().toString())
+    for name, full in listed:
+        if name.startswith("v="):
+            out.setdefault(int(name[2:].split(".")[0]), full)
     return out
 
 
