@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.text import chunk_documents, collapse_newlines, embed, hashing_encoder
 from tributary.operators.vectors import exact_search, search_with_recall, usable_vectors
+from tributary.plans.sql import sql_text
 from tributary.sources import read_table
 
 TOP_K = 20
@@ -131,22 +132,7 @@ def review_search(spark: SparkSession, root: str, queries: DataFrame | None = No
                 "review_text")
 
 
-VECTOR_SEARCH_SQL = """
-WITH v AS (
-  SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
-  WHERE embedding IS NOT NULL AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL))
-    AND list_sum(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * x)) > 0
-), s AS (
-  SELECT a.vec_id AS query_id, b.vec_id, list_cosine_similarity(a.e, b.e) AS score
-  FROM v a JOIN v b ON a.vec_id <> b.vec_id
-)
-SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, score FROM (
-  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM s
-) WHERE rank <= 20
-"""
-
-DOCUMENT_TEXT_NORMALIZE_SQL = """
-SELECT doc_id, regexp_replace(text, '\\n{2,}', chr(10), 'g') AS text,
-       CAST(length(regexp_replace(text, '\\n{2,}', chr(10), 'g')) AS INTEGER) AS n_chars
-FROM documents
-"""
+# DuckDB SQL that states the same results as the jobs above, kept as independent checks
+# (files in plans/sql/, run over views named after the tables).
+DOCUMENT_TEXT_NORMALIZE_SQL = sql_text("document_text_normalize")
+VECTOR_SEARCH_SQL = sql_text("vector_search")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tributary.functions import iso_timestamp
 from tributary.functions.grok import grok_fields
 from tributary.plans.messages import payloads, topic
+from tributary.plans.sql import sql_text
 from tributary.session import work_path
 from tributary.sources import value_text
 
@@ -133,52 +134,7 @@ def http_events(spark: SparkSession, root: str) -> DataFrame:
         f["size"].try_cast("int").alias("resp_size"))
 
 
-HTTP_EVENTS_SQL = r"""
-WITH l AS (
-  SELECT decode(msg_value) AS line FROM raw_messages WHERE topic = 'access_log'
-), m AS (
-  SELECT line, regexp_matches(line, '^\[(\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}(?::?\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?)\] "(.*?) (.*?) (.*?)" ([+-]?\d+) (.*?) ([+-]?\d+)') AS ok,
-         '^\[(\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}(?::?\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?)\] "(.*?) (.*?) (.*?)" ([+-]?\d+) (.*?) ([+-]?\d+)' AS re
-  FROM l
-)
-SELECT line AS _raw,
-       CASE WHEN ok THEN timezone('UTC', TRY_CAST(upper(regexp_extract(line, re, 1)) AS TIMESTAMPTZ)) END AS _time,
-       CASE WHEN ok THEN regexp_extract(line, re, 2) END AS req_method,
-       CASE WHEN ok THEN regexp_extract(line, re, 3) END AS req_path,
-       CASE WHEN ok THEN regexp_extract(line, re, 4) END AS req_proto,
-       CASE WHEN ok THEN regexp_extract(line, re, 6) END AS req_flags,
-       CASE WHEN ok THEN TRY_CAST(regexp_extract(line, re, 5) AS INTEGER) END AS resp_status,
-       CASE WHEN ok THEN TRY_CAST(regexp_extract(line, re, 7) AS INTEGER) END AS resp_size
-FROM m
-"""
-
-SUSPICIOUS_PROCESSES_SQL = """
-WITH p AS (
-  SELECT v->>'hostIdentifier' AS hostIdentifier, CAST(v->>'unixTime' AS BIGINT) AS unixTime,
-         v->'columns'->>'cmdline' AS cmdline, TRY_CAST(v->'columns'->>'pid' AS INTEGER) AS pid,
-         TRY_CAST(v->'columns'->>'start_time' AS BIGINT) AS start_time
-  FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'host_processes')
-  WHERE (v->'columns'->>'cmdline') <> '' AND NOT contains((v->'columns'->>'cmdline'), 'osquery')
-), r AS (
-  SELECT *, CASE
-    WHEN NOT (contains(cmdline, 'sshd') OR contains(cmdline, 'init') OR contains(cmdline, 'systemd')
-              OR contains(cmdline, 'multipathd') OR contains(cmdline, 'amazon') OR contains(cmdline, 'bash')
-              OR contains(cmdline, 'syslog') OR contains(cmdline, 'udisksd') OR contains(cmdline, 'snapd')
-              OR contains(cmdline, 'chron')) THEN 'unknown_command'
-    WHEN (epoch(TIMESTAMPTZ '2026-03-04 00:00:00+00') - start_time) > 86400 THEN 'long_running' END AS reason
-  FROM p
-)
-SELECT hostIdentifier, unixTime, cmdline, pid, start_time, reason FROM r WHERE reason IS NOT NULL
-"""
-
-STATUS_CODE_COUNTS_SQL = r"""
-WITH l AS (SELECT decode(msg_value) AS line FROM raw_messages WHERE topic = 'access_log'),
-p AS (
-  SELECT '^\[\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}(?::?\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}:?\d{2})?\] "(?:.*?) (?:.*?) (?:.*?)" (.*?) (?:.*?) (?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)) (?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)) (?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)) (?:.*?) "(?:.*?)" "(?:.*?)" "(?:.*?)" "(?:.*?)" "(?:.*?)"' AS re
-)
-SELECT CASE WHEN regexp_matches(line, re) THEN regexp_extract(line, re, 1) END AS status_code, count(*) AS count
-FROM l, p GROUP BY 1
-"""
+
 
 
 def status_code_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -217,26 +173,10 @@ def status_code_counts(spark: SparkSession, root: str, workdir: str | None = Non
     q.awaitTermination()
     return read_target(spark, f"{base}/table").select("status_code", "count")
 
-PROCESS_CLEANSE_SQL = """
-WITH p AS (
-  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'host_processes'
-), f AS (SELECT v, v->'columns' AS c FROM p
-         WHERE (v->'columns'->>'cmdline') <> '' AND NOT contains((v->'columns'->>'cmdline'), 'osquery'))
-SELECT v->>'name' AS osquery_name, v->>'hostIdentifier' AS hostIdentifier, v->>'calendarTime' AS calendarTime,
-       CAST(v->>'unixTime' AS BIGINT) AS unixTime, CAST(v->>'epoch' AS BIGINT) AS epoch,
-       CAST(v->>'counter' AS INTEGER) AS counter, CAST(v->>'numerics' AS BOOLEAN) AS numerics,
-       v->>'action' AS action, c->>'cmdline' AS cmdline, c->>'cwd' AS cwd, c->>'name' AS name,
-       c->>'path' AS path, c->>'root' AS root, c->>'state' AS state,
-       TRY_CAST(c->>'pid' AS INTEGER) AS pid, TRY_CAST(c->>'parent' AS INTEGER) AS parent,
-       TRY_CAST(c->>'pgroup' AS INTEGER) AS pgroup, TRY_CAST(c->>'threads' AS INTEGER) AS threads,
-       TRY_CAST(c->>'nice' AS INTEGER) AS nice, TRY_CAST(c->>'start_time' AS BIGINT) AS start_time,
-       TRY_CAST(c->>'disk_bytes_read' AS BIGINT) AS disk_bytes_read,
-       TRY_CAST(c->>'disk_bytes_written' AS BIGINT) AS disk_bytes_written,
-       TRY_CAST(c->>'resident_size' AS BIGINT) AS resident_size, TRY_CAST(c->>'total_size' AS BIGINT) AS total_size,
-       TRY_CAST(c->>'wired_size' AS BIGINT) AS wired_size, TRY_CAST(c->>'system_time' AS BIGINT) AS system_time,
-       TRY_CAST(c->>'user_time' AS BIGINT) AS user_time, TRY_CAST(c->>'uid' AS INTEGER) AS uid,
-       TRY_CAST(c->>'gid' AS INTEGER) AS gid, TRY_CAST(c->>'euid' AS INTEGER) AS euid,
-       TRY_CAST(c->>'egid' AS INTEGER) AS egid, TRY_CAST(c->>'suid' AS INTEGER) AS suid,
-       TRY_CAST(c->>'sgid' AS INTEGER) AS sgid, TRY_CAST(c->>'on_disk' AS INTEGER) AS on_disk
-FROM f
-"""
+
+# DuckDB SQL that states the same results as the jobs above, kept as independent checks
+# (files in plans/sql/, run over views named after the tables).
+HTTP_EVENTS_SQL = sql_text("http_events")
+PROCESS_CLEANSE_SQL = sql_text("process_cleanse")
+STATUS_CODE_COUNTS_SQL = sql_text("status_code_counts")
+SUSPICIOUS_PROCESSES_SQL = sql_text("suspicious_processes")

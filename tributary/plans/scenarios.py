@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tributary.functions import haversine_km, iso_timestamp, nullif_empty
 from tributary.operators.windows import lag_columns, tumbling, window_bounds
 from tributary.plans.messages import payloads
+from tributary.plans.sql import sql_text
 from tributary.sources.log import CORRUPT
 
 CLOCK = "yyyy-MM-dd HH:mm:ss"
@@ -388,217 +389,16 @@ def inventory_adjustments(spark: SparkSession, root: str, reason_id: int = DAMAG
     return agg.select(*window_bounds("w"), "reason_id", "reason", "num_items", "total_quantity")
 
 
-CLICKSTREAM_SUMMARY_SQL = """
-WITH c AS (
-  SELECT try_strptime(v->>'event_datetime', '%Y-%m-%d %H:%M:%S') AS ts, v->>'site_id' AS site_id,
-         v->>'user_id' AS user_id, CAST(v->'engagement'->>'seconds_on_data' AS BIGINT) AS secs,
-         CAST(v->'engagement'->>'percent_viewed' AS DOUBLE) AS pct
-  FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'clickstream')
-)
-SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
-       site_id, user_id, count(*) AS pages_visited, sum(secs) AS total_seconds_on_site,
-       avg(pct) AS avg_percent_viewed
-FROM c WHERE ts IS NOT NULL
-GROUP BY ALL
-"""
-
-# DuckDB SQL stating the same results as jobs above, used as independent checks. The event-log views are
-# named after their tables; JSON values are decoded from the binary message value.
-
-_CLICKS_SQL = """
-  SELECT msg_offset, try_strptime(v->>'event_datetime', '%Y-%m-%d %H:%M:%S') AS ts,
-         v->>'site_id' AS site_id, v->>'user_id' AS user_id,
-         CAST(v->'engagement'->>'seconds_on_data' AS BIGINT) AS secs
-  FROM (SELECT msg_offset, CAST(decode(msg_value) AS JSON) AS v FROM raw_messages
-        WHERE topic = 'clickstream')
-"""
-
-PEAK_ENGAGEMENT_WINDOW_SQL = f"""
-WITH c AS ({_CLICKS_SQL}),
-w AS (
-  SELECT site_id, user_id, timezone('UTC', to_timestamp(floor(epoch(ts) / 900) * 900 - k * 900)) AS ws, secs
-  FROM c, range(4) r(k) WHERE ts IS NOT NULL
-), g AS (
-  SELECT site_id, user_id, ws, coalesce(sum(secs), 0) AS engagement, count(*) AS pages_visited
-  FROM w GROUP BY ALL
-)
-SELECT site_id, user_id, ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, engagement,
-       pages_visited
-FROM g QUALIFY row_number() OVER (PARTITION BY site_id, user_id ORDER BY engagement DESC, ws) = 1
-"""
-
-TICKER_SUMMARY_SQL = """
-WITH t AS (
-  SELECT timezone('UTC', TRY_CAST(v->>'time' AS TIMESTAMPTZ)) AS ts, TRY_CAST(v->>'price' AS DECIMAL(10,2)) AS price
-  FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'ticker')
-  WHERE v->>'product_id' = 'BTC-USD' AND v->>'side' = 'buy'
-), w AS (
-  SELECT timezone('UTC', to_timestamp(floor(epoch(ts) / 5) * 5)) AS ws, count(*) AS volume, min(price) AS min_price,
-         max(price) AS max_price, CAST(avg(price) AS DOUBLE) AS avg_price
-  FROM t WHERE ts IS NOT NULL GROUP BY 1
-)
-SELECT ws AS window_start, ws + INTERVAL 5 SECOND AS window_end,
-       ws + INTERVAL 5 SECOND - INTERVAL 1 MILLISECOND AS window_time,
-       volume, min_price, max_price, avg_price,
-       lag(volume) OVER o AS prev_volume, lag(min_price) OVER o AS prev_min_price,
-       lag(max_price) OVER o AS prev_max_price, lag(avg_price) OVER o AS prev_avg_price,
-       volume - lag(volume) OVER o AS volume_change, min_price - lag(min_price) OVER o AS min_price_change,
-       max_price - lag(max_price) OVER o AS max_price_change, avg_price - lag(avg_price) OVER o AS avg_price_change
-FROM w WINDOW o AS (ORDER BY ws)
-"""
-
-SHIPMENT_LEGS_SQL = """
-WITH m AS (
-  SELECT msg_offset, CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'parcel_tracking'
-), e AS (
-  SELECT msg_offset, v->>'tracking_number' AS tracking_number, v->>'carrier_code' AS carrier_code, i,
-         json_extract(v, '$.events[' || i || ']') AS ev
-  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'events'), 0) AS BIGINT))) AS i FROM m)
-), s AS (
-  SELECT tracking_number, carrier_code, msg_offset, i, timezone('UTC', TRY_CAST(ev->>'occurred_at' AS TIMESTAMPTZ)) AS occurred_at,
-         ev->>'description' AS description, CAST(ev->>'latitude' AS DOUBLE) AS latitude,
-         CAST(ev->>'longitude' AS DOUBLE) AS longitude
-  FROM e
-), l AS (
-  SELECT *, lag(occurred_at) OVER o AS p_at, lag(latitude) OVER o AS p_lat, lag(longitude) OVER o AS p_lon
-  FROM s WINDOW o AS (PARTITION BY tracking_number ORDER BY occurred_at, msg_offset, i)
-)
-SELECT tracking_number, carrier_code, occurred_at, description, latitude, longitude,
-       p_at AS occurred_at_prev,
-       CAST(trunc((epoch(occurred_at) - epoch(p_at)) / 60) AS BIGINT) AS elapsed_minutes,
-       12742 * asin(sqrt(pow(sin((p_lat - latitude) * 0.008725), 2)
-         + cos(latitude * 0.01745) * cos(p_lat * 0.01745) * pow(sin((p_lon - longitude) * 0.008725), 2)))
-         AS distance_traveled
-FROM l
-"""
-
-MATCH_STATISTICS_SQL = """
-WITH m AS (
-  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'match_events'
-), e AS (
-  SELECT json_extract(v, '$.events[' || i || ']') AS ev
-  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'events'), 0) AS BIGINT))) AS i FROM m)
-), s AS (
-  SELECT timezone('UTC', TRY_CAST(ev->>'updated_at' AS TIMESTAMPTZ)) AS ts, ev->>'type' AS type, ev->>'detail' AS detail FROM e
-), w AS (
-  SELECT timezone('UTC', to_timestamp(floor(epoch(ts) / 60) * 60 - k * 60)) AS ws, type, detail
-  FROM s, range(5) r(k) WHERE ts IS NOT NULL
-)
-SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end,
-       count(*) FILTER (WHERE detail = 'Normal Goal') AS goals,
-       count(*) FILTER (WHERE detail = 'Own Goal') AS own_goals,
-       count(*) FILTER (WHERE detail = 'Penalty') AS penalties,
-       count(*) FILTER (WHERE contains(detail, 'Yellow')) AS yellow_cards,
-       count(*) FILTER (WHERE lower(detail) = 'red card') AS red_cards,
-       count(*) FILTER (WHERE starts_with(lower(type), 'subst')) AS substitutions
-FROM w GROUP BY ws
-"""
-
-DEVICE_VITALS_SQL = """
-WITH m AS (
-  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'device_readings'
-), r AS (
-  SELECT v->>'patient_id' AS patient_id, v->>'device_id' AS device_id,
-         v->>'measurement_type' AS measurement_type, timezone('UTC', TRY_CAST(v->>'measured_at' AS TIMESTAMPTZ)) AS measured_at,
-         CASE WHEN CAST(v->>'signal_strength_percentage' AS INTEGER) < 90 THEN 'CHECK SIGNAL' ELSE 'GOOD SIGNAL' END AS signal_status,
-         CASE WHEN CAST(v->>'battery_percentage' AS INTEGER) > 80 THEN 'BATTERY GOOD'
-              WHEN CAST(v->>'battery_percentage' AS INTEGER) > 50 THEN 'BATTERY OKAY' ELSE 'BATTERY LOW' END AS battery_status,
-         json_extract(v, '$.values[' || i || ']') AS rd
-  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'values'), 0) AS BIGINT))) AS i FROM m)
-)
-SELECT patient_id, device_id, measurement_type, measured_at,
-       coalesce(max(CAST(rd->>'value' AS INTEGER)) FILTER (WHERE rd->>'type' = 'diastolic'), -1) AS diastolic,
-       coalesce(max(CAST(rd->>'value' AS INTEGER)) FILTER (WHERE rd->>'type' = 'systolic'), -1) AS systolic,
-       coalesce(max(CAST(rd->>'value' AS INTEGER)) FILTER (WHERE rd->>'type' = 'pulse'), -1) AS pulse,
-       coalesce(max(CAST(rd->>'value' AS INTEGER)) FILTER (WHERE rd->>'type' = 'irregular'), -1) AS irregular,
-       signal_status, battery_status
-FROM r GROUP BY patient_id, device_id, measurement_type, measured_at, signal_status, battery_status
-"""
-
-INVENTORY_ADJUSTMENTS_SQL = """
-WITH m AS (
-  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'inventory_requests'
-), a AS (
-  SELECT json_extract(v, '$.inventory_requests[' || i || '].adjustment') AS adj
-  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'inventory_requests'), 0) AS BIGINT))) AS i FROM m)
-), l AS (
-  SELECT timezone('UTC', TRY_CAST(adj->>'datetime' AS TIMESTAMPTZ)) AS ts, CAST(adj->>'reason_id' AS INTEGER) AS reason_id,
-         adj->>'reason' AS reason, json_extract(adj, '$.line_items[' || j || ']') AS li
-  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(adj->'line_items'), 0) AS BIGINT))) AS j FROM a)
-  WHERE CAST(adj->>'reason_id' AS INTEGER) = 2515
-)
-SELECT timezone('UTC', to_timestamp(floor(epoch(ts) / 300) * 300)) AS window_start,
-       timezone('UTC', to_timestamp(floor(epoch(ts) / 300) * 300 + 300)) AS window_end, reason_id, reason,
-       count(*) AS num_items, sum(CAST(li->>'quantity_adjusted' AS BIGINT)) AS total_quantity
-FROM l WHERE ts IS NOT NULL GROUP BY ALL
-"""
-
-FLIGHT_STATUS_SQL = """
-WITH m AS (
-  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'flight_batches'
-), f AS (
-  SELECT json_extract(v, '$.flights[' || i || ']') AS f
-  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'flights'), 0) AS BIGINT))) AS i FROM m)
-)
-SELECT timezone(f->'arrival'->>'timezone', timezone('UTC', strptime(substr(f->'live'->>'updated', 1, 19), '%Y-%m-%dT%H:%M:%S'))) AS update_timestamp,
-       f->'airline'->>'name' AS airline_name, f->'airline'->>'iata' AS airline_iata,
-       f->'flight'->>'number' AS flight_number, f->'departure'->>'airport' AS departuring_from,
-       f->'departure'->>'iata' AS departuring_iata, f->'arrival'->>'airport' AS arriving_at,
-       f->'arrival'->>'iata' AS arriving_iata, f->'arrival'->>'gate' AS arrival_gate,
-       timezone(f->'arrival'->>'timezone', timezone('UTC', strptime(substr(f->'arrival'->>'estimated', 1, 19), '%Y-%m-%dT%H:%M:%S'))) AS arrival_time,
-       CASE WHEN CAST(f->'departure'->>'delay' AS INTEGER) + CAST(f->'arrival'->>'delay' AS INTEGER) > 15
-            THEN 'DELAYED' ELSE 'ON TIME' END AS flight_status,
-       CASE WHEN CAST(f->'live'->>'is_ground' AS BOOLEAN) = false THEN 'IN FLIGHT'
-            WHEN CAST(f->'live'->>'is_ground' AS BOOLEAN) = true
-                 AND coalesce(f->'arrival'->>'actual', '') = '' THEN 'DEPARTING'
-            ELSE 'ARRIVED' END AS flight_stage
-FROM f
-"""
-
-DUPLICATE_CLAIMS_SQL = """
-WITH m AS (
-  SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'claim_batches'
-), c AS (
-  SELECT try_strptime(v->>'claim_date', '%Y-%m-%d') AS claim_date, v->>'facility_id' AS facility_id,
-         json_extract(v, '$.claims[' || i || ']') AS c
-  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'claims'), 0) AS BIGINT))) AS i FROM m)
-)
-SELECT date_trunc('day', claim_date) AS window_start, date_trunc('day', claim_date) + INTERVAL 1 DAY AS window_end,
-       claim_date, facility_id, c->>'member_id' AS member_id, c->>'procedure_code' AS procedure_code,
-       count(*) AS duplicate_claims
-FROM c WHERE claim_date IS NOT NULL GROUP BY ALL HAVING count(*) > 1
-"""
-
-CUSTOMER_TOUCHPOINTS_SQL = """
-SELECT v->>'advertising_id' AS user_id, timezone('UTC', TRY_CAST(v->>'timestamp' AS TIMESTAMPTZ)) AS engagement_datetime,
-       'geolocation' AS engagement_type, v->>'device_id' AS engagement_source_id, v->>'location_guid' AS location_id
-FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'geo_pings')
-UNION ALL
-SELECT v->>'payer_id', timezone('UTC', TRY_CAST(v->>'created_at' AS TIMESTAMPTZ)), 'pos-terminal',
-       v->>'terminal_id', v->>'terminal_location'
-FROM (SELECT CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'pos_sales')
-"""
-
-POINTER_VELOCITY_SQL = """
-WITH m AS (
-  SELECT msg_offset, CAST(decode(msg_value) AS JSON) AS v FROM raw_messages WHERE topic = 'pointer_bundles'
-), s AS (
-  SELECT v->>'session_id' AS session_id, msg_offset, i,
-         make_timestamp(TRY_CAST(left(v->>'server_time_millis', 13) AS BIGINT) * 1000) AS server_time,
-         json_extract(v, '$.bundle.pointer_data[' || i || ']') AS d
-  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(v->'bundle'->'pointer_data'), 0) AS BIGINT))) AS i FROM m)
-), p AS (
-  SELECT session_id, server_time, TRY_CAST(d->>'determined_at' AS BIGINT) AS determined_at,
-         CAST(d->'pos'->>'dx' AS DOUBLE) AS dx, CAST(d->'pos'->>'dy' AS DOUBLE) AS dy,
-         CAST(d->>'size' AS DOUBLE) AS size, msg_offset, i
-  FROM s
-), l AS (
-  SELECT *, lag(determined_at) OVER o AS pd, lag(dx) OVER o AS pdx, lag(dy) OVER o AS pdy
-  FROM p WINDOW o AS (PARTITION BY session_id ORDER BY server_time, determined_at, msg_offset, i)
-)
-SELECT session_id, server_time, determined_at, dx, dy, size, abs(determined_at - pd) AS t_delta,
-       sqrt(pow(dx - pdx, 2) + pow(dy - pdy, 2)) AS d_delta,
-       CASE WHEN abs(determined_at - pd) IS NULL OR abs(determined_at - pd) = 0 THEN 0.0
-            ELSE sqrt(pow(dx - pdx, 2) + pow(dy - pdy, 2)) / abs(determined_at - pd) END AS velocity
-FROM l
-"""
+# DuckDB SQL that states the same results as the jobs above, kept as independent checks
+# (files in plans/sql/, run over views named after the tables).
+CLICKSTREAM_SUMMARY_SQL = sql_text("clickstream_summary")
+CUSTOMER_TOUCHPOINTS_SQL = sql_text("customer_touchpoints")
+DEVICE_VITALS_SQL = sql_text("device_vitals")
+DUPLICATE_CLAIMS_SQL = sql_text("duplicate_claims")
+FLIGHT_STATUS_SQL = sql_text("flight_status")
+INVENTORY_ADJUSTMENTS_SQL = sql_text("inventory_adjustments")
+MATCH_STATISTICS_SQL = sql_text("match_statistics")
+PEAK_ENGAGEMENT_WINDOW_SQL = sql_text("peak_engagement_window")
+POINTER_VELOCITY_SQL = sql_text("pointer_velocity")
+SHIPMENT_LEGS_SQL = sql_text("shipment_legs")
+TICKER_SUMMARY_SQL = sql_text("ticker_summary")

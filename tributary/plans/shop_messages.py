@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tributary.operators.changelog import read_envelopes, row_image
 from tributary.operators.sinks import upsert_log, write_partitioned
 from tributary.plans.shop_tables import TOPIC_PREFIX, change_log, envelopes
+from tributary.plans.sql import sql_text
 from tributary.session import work_path
 from tributary.sources import topic_messages
 from tributary.sources.log import json_ok, parse_json, value_text
@@ -104,54 +105,9 @@ def upsert_topic(spark: SparkSession, root: str, target: str | None = None) -> D
     upsert_log(out, "shipment_id", "seq", target or work_path(spark, "upsert_shipments"))
     return out
 
-_MESSAGES_SQL = """
-  SELECT change_offset, json_extract(decode(change_value), '$.payload') AS p
-  FROM shop_changes
-  WHERE topic = 'shop.message' AND change_value IS NOT NULL AND json_valid(decode(change_value))
-"""
-
-LOGICAL_MESSAGES_SQL = f"""
-WITH m AS ({_MESSAGES_SQL})
-SELECT change_offset, CAST(p->'source'->>'txId' AS BIGINT) AS tx_id, CAST(p->'source'->>'lsn' AS BIGINT) AS lsn,
-       CAST(decode(from_base64(p->'message'->>'content')) AS JSON)->>'user' AS "user",
-       CAST(decode(from_base64(p->'message'->>'content')) AS JSON)->>'client_ip' AS client_ip,
-       CAST(decode(from_base64(p->'message'->>'content')) AS JSON)->>'use_case' AS use_case,
-       make_timestamp(CAST(p->>'ts_ms' AS BIGINT) * 1000) AS message_time
-FROM m WHERE p->>'op' = 'm' AND (p->'message'->>'prefix') = 'audit'
-"""
-
-AUDIT_TRAIL_SQL = f"""
-WITH m AS ({_MESSAGES_SQL}),
-msg AS (
-  SELECT change_offset, CAST(p->'source'->>'txId' AS BIGINT) AS tx_id, CAST(p->'source'->>'lsn' AS BIGINT) AS lsn,
-         p->>'op' AS op, p->'message'->>'prefix' AS prefix,
-         CAST(decode(from_base64(p->'message'->>'content')) AS JSON) AS content
-  FROM m WHERE p->>'op' = 'm'
-), ch AS (
-  SELECT change_offset, CAST(json_extract(decode(change_value), '$.payload.source.txId') AS BIGINT) AS tx_id,
-         CAST(json_extract(decode(change_value), '$.payload.source.lsn') AS BIGINT) AS lsn,
-         json_extract_string(decode(change_value), '$.payload.op') AS op,
-         json_extract_string(decode(change_value), '$.payload.source.table') AS source_table
-  FROM shop_changes
-  WHERE starts_with(topic, 'shop.public.') AND change_value IS NOT NULL AND json_valid(decode(change_value))
-), audit AS (SELECT DISTINCT tx_id, lsn, content FROM msg WHERE prefix = 'audit')
-SELECT ch.change_offset, 'change' AS kind, ch.tx_id, ch.op, ch.source_table,
-       a.content->>'user' AS audit_user, a.content->>'client_ip' AS audit_client_ip,
-       a.content->>'use_case' AS audit_use_case
-FROM ch LEFT JOIN LATERAL (
-  SELECT content FROM audit WHERE audit.tx_id = ch.tx_id AND audit.lsn < ch.lsn ORDER BY audit.lsn DESC LIMIT 1
-) a ON true
-UNION ALL
-SELECT change_offset, 'message', tx_id, op, NULL, NULL, NULL, NULL FROM msg WHERE prefix <> 'audit'
-"""
-
-OUTBOX_ROUTER_SQL = f"""
-WITH m AS ({_MESSAGES_SQL}), o AS (
-  SELECT CAST(p->'source'->>'lsn' AS BIGINT) AS lsn,
-         CAST(decode(from_base64(p->'message'->>'content')) AS JSON) AS c
-  FROM m WHERE (p->>'op') = 'm' AND (p->'message'->>'prefix') = 'outbox'
-)
-SELECT DISTINCT c->>'id' AS message_id, c->>'aggregate_type' AS topic, c->>'aggregate_id' AS key,
-       CAST(c->'payload' AS VARCHAR) AS value, lsn
-FROM o
-"""
+
+# DuckDB SQL that states the same results as the jobs above, kept as independent checks
+# (files in plans/sql/, run over views named after the tables).
+AUDIT_TRAIL_SQL = sql_text("audit_trail")
+LOGICAL_MESSAGES_SQL = sql_text("logical_messages")
+OUTBOX_ROUTER_SQL = sql_text("outbox_router")
