@@ -35,3 +35,13 @@ def test_chunks_prefer_paragraphs(spark):
 def test_collapse_newlines(spark):
     df = spark.createDataFrame([("a\n\n\nb\r\n\r\nc\n",)], "t string")
     assert df.select(collapse_newlines(F.col("t"))).first()[0] == "a\nb\r\n\r\nc\n"
+
+
+def test_hashed_embedding_is_unit_length_and_shares_words(spark):
+    import numpy as np
+    from tributary.operators.text import hashed_embedding
+    df = spark.createDataFrame([(1, "the red fox"), (2, "The red fox!"), (3, "quite different words"),
+                                (4, None)], "id long, t string")
+    v = {r["id"]: np.array(r["embedding"]) for r in hashed_embedding(df, "t", dim=64).collect()}
+    assert abs(np.linalg.norm(v[1]) - 1) < 1e-9 and np.allclose(v[1], v[2])
+    assert v[1] @ v[3] < 0.5 and np.linalg.norm(v[4]) == 0

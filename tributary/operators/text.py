@@ -1,8 +1,9 @@
 """Text preparation: newline normalization, chunking with overlap, and embeddings.
 
-Chunking and embedding run per Arrow batch in pandas UDFs; Spark partitions the documents,
-so a corpus of any size is spread over the cluster. Offsets are computed in Python and the
-chunk text is cut out by Spark, so every chunk can be traced back to its document position.
+Chunking runs per Arrow batch in a pandas UDF; Spark partitions the documents, so a corpus of
+any size is spread over the cluster. Offsets are computed in Python and the chunk text is cut
+out by Spark, so every chunk can be traced back to its document position. The stand-in
+embedding runs inside Spark (hashed words and word pairs); model encoders run per Arrow batch.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from tributary._udf import ship_by_value
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 ship_by_value(__name__)
 
@@ -158,3 +159,22 @@ def embed(text: Column, encoder: Callable[[pd.Series], list[np.ndarray]] | None
     def vectors(texts: pd.Series) -> pd.Series:
         return pd.Series([v.tolist() for v in enc(texts)])
     return vectors(text)
+
+
+def hashed_embedding(df: DataFrame, text_col: str, out_col: str = "embedding",
+                     dim: int = 384) -> DataFrame:
+    """The JVM-side form of the stand-in encoder: lower-cased words and word pairs, hashed into
+    ``dim`` buckets (``HashingTF``), L2-normalized, as ``array<double>``. It runs inside Spark's
+    own operators with no Python worker, so it is the default for large corpora; a model-backed
+    encoder goes through :func:`embed` instead."""
+    from pyspark.ml.feature import HashingTF, NGram, Normalizer, RegexTokenizer
+    from pyspark.ml.functions import vector_to_array
+
+    tmp = "_words", "_pairs", "_terms", "_tf", "_unit"
+    words = RegexTokenizer(inputCol=text_col, outputCol=tmp[0], pattern=r"\w+", gaps=False,
+                           toLowercase=True).transform(df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit(""))))
+    pairs = NGram(n=2, inputCol=tmp[0], outputCol=tmp[1]).transform(words)
+    terms = pairs.withColumn(tmp[2], F.concat(F.col(tmp[0]), F.col(tmp[1])))
+    tf = HashingTF(numFeatures=dim, inputCol=tmp[2], outputCol=tmp[3]).transform(terms)
+    unit = Normalizer(p=2.0, inputCol=tmp[3], outputCol=tmp[4]).transform(tf)
+    return unit.withColumn(out_col, vector_to_array(F.col(tmp[4]))).drop(*tmp)

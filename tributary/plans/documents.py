@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.operators.text import chunk_documents, collapse_newlines, embed, hashing_encoder
+from tributary.operators.text import chunk_documents, collapse_newlines, embed, hashed_embedding
 from tributary.operators.vectors import exact_search, search_with_recall, usable_vectors
 from tributary.plans.sql import sql_text
 from tributary.sources import read_table
@@ -31,15 +31,19 @@ def document_chunks(spark: SparkSession, root: str) -> DataFrame:
 def book_embeddings(spark: SparkSession, root: str, encoder=None) -> DataFrame:
     """Each document loaded, chunked and embedded: one row per chunk with the SHA-256 of the
     document's link (``source/doc_id``), a chunk id hashed from link and position (stable across
-    replays) and the vector."""
+    replays) and the vector. Without ``encoder`` the hashed word/pair embedding runs inside
+    Spark; an encoder function (a model) runs per Arrow batch."""
     d = read_table(spark, root, "documents").select(
         "doc_id", F.concat_ws("/", F.col("source"), F.col("doc_id").cast("string")).alias("link"),
         collapse_newlines(F.col("text")).alias("text"))
     ch = chunk_documents(d, "doc_id", "text").join(d.select("doc_id", "link"), "doc_id")
-    return ch.select(
+    ch = ch.select(
         "doc_id", "chunk_index", F.sha2("link", 256).alias("link_hash"),
         F.sha2(F.concat_ws("#", "link", F.col("chunk_index").cast("string")), 256).alias("chunk_id"),
-        "chunk", embed(F.col("chunk"), encoder or hashing_encoder()).alias("embedding"))
+        "chunk")
+    if encoder is None:
+        return hashed_embedding(ch, "chunk", "embedding")
+    return ch.withColumn("embedding", embed(F.col("chunk"), encoder))
 
 
 def _embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -92,8 +96,10 @@ def _index_batch(target: str, encoder):
             "id", "item_id", "review_text", "text_hash",
             F.when(~F.col("_deleted"), F.col("_v")).alias("vec"), "last_seq", "_deleted")
         fresh = j.filter(~F.col("_deleted") & ~F.coalesce(F.col("text_hash") == F.col("_h"), F.lit(False)))
-        fresh = fresh.select("id", "item_id", "review_text", "text_hash",
-                             embed(F.col("review_text"), encoder).alias("vec"), "last_seq", "_deleted")
+        fresh = fresh.select("id", "item_id", "review_text", "text_hash", "last_seq", "_deleted")
+        fresh = (hashed_embedding(fresh, "review_text", "vec") if encoder is None
+                 else fresh.withColumn("vec", embed(F.col("review_text"), encoder)))
+        fresh = fresh.select("id", "item_id", "review_text", "text_hash", "vec", "last_seq", "_deleted")
         write_batch_once(merge_into(prev, reuse.unionByName(fresh), ["id"]), target, batch_id)
     return run
 
@@ -114,7 +120,7 @@ def review_search(spark: SparkSession, root: str, queries: DataFrame | None = No
     from tributary.streaming.merge import read_target
     from tributary.streaming.replay import land_in_order, stream_of
 
-    enc = encoder or hashing_encoder()
+    enc = encoder
     base = workdir or work_path(spark, "review_index")
     raw = change_log(spark, root).filter(F.col("topic") == TOPIC_PREFIX + "reviews")
     land_in_order(raw, f"{base}/landing", "arrived_at", slices)
@@ -125,7 +131,9 @@ def review_search(spark: SparkSession, root: str, queries: DataFrame | None = No
     index = read_target(spark, f"{base}/index")
     qs = queries if queries is not None else index.select(F.col("id").alias("query_id"),
                                                           F.col("review_text").alias("text"))
-    qv = qs.select(F.col("query_id").alias("id"), embed(F.col("text"), enc).alias("vec"))
+    qs = qs.select(F.col("query_id").alias("id"), "text")
+    qv = (hashed_embedding(qs, "text", "vec") if enc is None
+          else qs.withColumn("vec", embed(F.col("text"), enc))).select("id", "vec")
     hits = exact_search(usable_vectors(qv, "id", "vec"), usable_vectors(index, "id", "vec"), k)
     return hits.join(index.select(F.col("id").alias("vec_id"), "item_id", "review_text"), "vec_id") \
         .select("query_id", "rank", F.col("vec_id").alias("review_id"), "score", "item_id",
