@@ -94,25 +94,28 @@ def _quantize(x: np.ndarray) -> np.ndarray:
 
 
 def _approx_top_k(k: int, candidates: int):
-    exact = _top_k(k)
-
     def score(key, queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or corpus.empty:
-            return exact(key, queries, corpus)
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         q = np.stack(queries["vec"].to_numpy()).astype(np.float64)
         c = np.stack(corpus["vec"].to_numpy()).astype(np.float64)
-        q8 = _quantize(q / np.linalg.norm(q, axis=1, keepdims=True)).astype(np.int32)
-        c8 = _quantize(c / np.linalg.norm(c, axis=1, keepdims=True)).astype(np.int32)
-        approx = q8 @ c8.T
+        q = q / np.linalg.norm(q, axis=1, keepdims=True)
+        c = c / np.linalg.norm(c, axis=1, keepdims=True)
         qid = queries["id"].to_numpy()
         cid = corpus["id"].to_numpy()
+        approx = _quantize(q).astype(np.int32) @ _quantize(c).astype(np.int32).T
         approx[qid[:, None] == cid[None, :]] = np.iinfo(np.int32).min
         m = min(candidates, len(cid))
-        out = []
-        for i in range(len(qid)):
-            pick = np.argpartition(-approx[i], m - 1)[:m]
-            out.append(exact(key, queries.iloc[[i]], corpus.iloc[pick]))
-        return pd.concat(out, ignore_index=True)
+        pick = np.argpartition(-approx, m - 1, axis=1)[:, :m]          # candidates per query
+        exact = np.einsum("qd,qmd->qm", q, c[pick])                    # exact cosines of those
+        exact[qid[:, None] == cid[pick]] = -np.inf                     # never the query itself
+        ids = cid[pick]
+        order = np.lexsort((ids, -exact), axis=1)[:, :min(k, m)]       # score desc, then id
+        rows = np.arange(len(qid))[:, None]
+        top_s, top_id = exact[rows, order], ids[rows, order]
+        keep = np.isfinite(top_s)
+        return pd.DataFrame({"query_id": np.repeat(qid, keep.sum(axis=1)).astype("int64"),
+                             "vec_id": top_id[keep].astype("int64"), "score": top_s[keep]})
     return score
 
 
