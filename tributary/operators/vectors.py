@@ -45,17 +45,13 @@ def _top_k(k: int):
         cid = corpus["id"].to_numpy()
         s[qid[:, None] == cid[None, :]] = -np.inf  # a vector is not its own neighbour
         m = min(k, len(cid))
-        rows_q, rows_c, rows_s = [], [], []
-        for i in range(len(qid)):
-            # order by score descending, then smaller id; -inf (self) sorts last
-            order = np.lexsort((cid, -s[i]))[:m]
-            order = order[np.isfinite(s[i][order])]
-            rows_q.append(np.full(len(order), qid[i]))
-            rows_c.append(cid[order])
-            rows_s.append(s[i][order])
-        return pd.DataFrame({"query_id": np.concatenate(rows_q).astype("int64"),
-                             "vec_id": np.concatenate(rows_c).astype("int64"),
-                             "score": np.concatenate(rows_s)})
+        ids = np.broadcast_to(cid, s.shape)
+        order = np.lexsort((ids, -s), axis=1)[:, :m]   # score descending, then smaller id
+        rows = np.arange(len(qid))[:, None]
+        top_s, top_id = s[rows, order], ids[rows, order]
+        keep = np.isfinite(top_s)
+        return pd.DataFrame({"query_id": np.repeat(qid, keep.sum(axis=1)).astype("int64"),
+                             "vec_id": top_id[keep].astype("int64"), "score": top_s[keep]})
     return score
 
 
