@@ -178,5 +178,6 @@ def status_code_counts(spark: SparkSession, root: str, workdir: str | None = Non
 # (files in plans/sql/, run over views named after the tables).
 HTTP_EVENTS_SQL = sql_text("http_events")
 PROCESS_CLEANSE_SQL = sql_text("process_cleanse")
+PROCESS_ROUTES_SQL = sql_text("process_routes")
 STATUS_CODE_COUNTS_SQL = sql_text("status_code_counts")
 SUSPICIOUS_PROCESSES_SQL = sql_text("suspicious_processes")
