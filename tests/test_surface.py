@@ -70,3 +70,13 @@ def test_line_protocol_escapes(spark):
     line = df.select(line_protocol(F.col("m"), {"path": F.col("t")}, {"f": F.col("f"), "g": F.col("g")},
                                    iso_timestamp(F.col("ts")))).first()[0]
     assert line == 'event,path=/a\\ b\\,c f="say \\"hi\\"" 1772409600000000000'
+
+
+def test_command_line_runner_writes_a_new_folder(spark, data_dir):
+    import os
+    from tributary.__main__ import main
+    out = work_path(spark, "cli") + "/customers"
+    main(["shop.materialize_current", os.path.join(data_dir, "sf0.001"), out])
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        main(["shop.materialize_current", os.path.join(data_dir, "sf0.001"), out])
