@@ -4,9 +4,9 @@ The n-grams of a document are dealt by hash into segments, whose number follows
 set's size. Two sets that are similar enough differ in at most D n-grams, so of D + 1 segments one
 is equal in both. Small sets use few segments and also index each segment with one n-gram left
 out: then one of fewer, longer segments is equal but for one n-gram. Signatures stand in a fixed
-order and only the first D + 1 and some spare ones are indexed; the spare ones let a document skip
-segments that very many documents share (the cost-based part), as long as it keeps D + 1 others.
-Every candidate pair is verified on the whole texts.
+order and only the first D + 1 and some spare ones are indexed; the spare ones let each document
+leave out those that most documents share (the cost-based part), so passages that stand in many
+documents bring few candidates. Every candidate pair is verified on the whole texts.
 
 Equal sets count as one. A group of many near copies is first compared with one member in each
 signature; all pairs are formed only between documents that are still in different components.
@@ -29,8 +29,6 @@ from tributary.llm.storage import written
 #: sizes at which bands begin; the first two index one-deletion neighbourhoods
 BANDS = 3 * 2 ** np.arange(40, dtype=np.int64)
 DELETION_BANDS = 2
-#: a signature in more sets than this is skipped where a set can spare it
-FREQUENT = 64
 
 
 def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,15 +189,12 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
     shared = written(sets.select("set", "role", "spare", F.explode("signatures").alias("signature")).withColumns({
         "least": F.min("set").over(by_signature), "greatest": F.max("set").over(by_signature),
         "n": F.count(F.lit(1)).over(by_signature)}).where("least <> greatest").drop("least", "greatest"), "shared")
-    # sets that cannot do without their frequent signatures go on looking for partners there
-    frequent = shared.where(F.col("n") > FREQUENT)
-    needy = written(frequent.groupBy("set", "role").agg(F.count(F.lit(1)).alias("n"), F.max("spare").alias("spare"))
-                    .where("n > spare").select("set", "role", F.lit(True).alias("needy")), "needy")
-    frequent = frequent.join(needy, ["set", "role"], "left").select(
-        "signature", "set", F.coalesce("needy", F.lit(False)).alias("seeks"))
-    frequent = frequent.withColumn("any", F.max("seeks").over(by_signature)).where("any").drop("any")
-    members = written(shared.where(F.col("n") <= FREQUENT).select("signature", "set", F.lit(True).alias("seeks"))
-                      .union(frequent).distinct(), "members")
+    # a set has more signatures in common with a similar one than it can spare: it leaves out the
+    # most frequent ones, and looks for partners only in the others
+    rank = F.row_number().over(Window.partitionBy("set", "role").orderBy(F.desc("n"), "signature"))
+    members = shared.distinct().withColumn("seeks", rank > F.col("spare")).groupBy("signature", "set").agg(
+        F.max("seeks").alias("seeks"))
+    members = written(members.withColumn("any", F.max("seeks").over(by_signature)).where("any").drop("any"), "members")
 
     involved = members.select("set").distinct()
     chosen = written(sets.where("role = 0").join(involved, "set", "left_semi").groupBy("set").agg(
