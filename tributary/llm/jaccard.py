@@ -9,7 +9,8 @@ leave out those that most documents share (the cost-based part), so passages tha
 documents bring few candidates. Every candidate pair is verified on the whole texts.
 
 Equal sets count as one. A group of many near copies is first compared with one member in each
-signature; all pairs are formed only between documents that are still in different components.
+signature. What is then still in different components is compared by groups around such members,
+and pair by pair only where the groups' distance leaves it open.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from tributary.llm.storage import written
 #: sizes at which bands begin; the first two index one-deletion neighbourhoods
 BANDS = 3 * 2 ** np.arange(40, dtype=np.int64)
 DELETION_BANDS = 2
+#: n-grams are also counted in so many cells; counts that differ by more than D rule a pair out
+CELLS = 256
 
 
 def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +106,7 @@ def signatures(owner: np.ndarray, found: np.ndarray, size: np.ndarray, band: np.
 
 
 def index_sets(docs: DataFrame, percent: int, n: int) -> DataFrame:
-    """Rows (doc_id, place, size, set, role, spare, signatures); role 0 once for each document.
+    """Rows (doc_id, place, size, set, role, spare, signatures, cells); role 0 once for each document.
 
     ``set`` names the set of n-grams by 64 bits. A set also enters the band below its own (role 1)
     if sets of that band can be similar to it.
@@ -116,6 +119,8 @@ def index_sets(docs: DataFrame, percent: int, n: int) -> DataFrame:
                 size = np.bincount(owner, minlength=len(texts))
                 name = np.zeros(len(texts), np.uint64)
                 first = _runs(owner)
+                cells = np.bincount(owner * CELLS + (found & np.uint64(CELLS - 1)).astype(np.int64),
+                                    minlength=CELLS * len(texts)).clip(max=255).astype(np.uint8)
                 if len(first):
                     name[owner[first]] = words.mixed(np.add.reduceat(words.mixed(found), first))
                 fresh = np.zeros(len(texts), bool)  # copies met before need no signatures again
@@ -146,15 +151,43 @@ def index_sets(docs: DataFrame, percent: int, n: int) -> DataFrame:
                         "doc_id": batch["doc_id"].take(where), "place": batch["place"].take(where),
                         "size": size[rows], "set": name[rows].view(np.int64),
                         "role": pa.array(np.full(len(rows), role, np.int32)), "spare": pa.array(spares[rows], pa.int32()),
-                        "signatures": pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))})
+                        "signatures": pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64))),
+                        "cells": pa.array([None if role or not size[i] else cells[i * CELLS:(i + 1) * CELLS].tobytes()
+                                           for i in rows], pa.binary())})
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text", F.xxhash64("text").alias("place")).mapInArrow(
-        index, f"doc_id {kind}, place long, size long, set long, role int, spare int, signatures array<long>")
+        index, f"doc_id {kind}, place long, size long, set long, role int, spare int, signatures array<long>, "
+               "cells binary")
+
+
+def possible(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs (a, b, size, slack) whose counts in cells alone differ too much.
+
+    ``size`` is the sum of both sizes. With ``slack``, sets that differ from a and b by so many
+    n-grams together must stay possible. Adds ``apart``, a lower bound of the difference of a and b.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 4_096):
+                part = batch.slice(at, 4_096)
+                a, b = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+                        for c in ("cells_a", "cells_b"))
+                apart = np.abs(a - b).sum(axis=1, dtype=np.int64)
+                size, slack = (part[c].to_numpy(zero_copy_only=False) for c in ("size", "slack"))
+                keep = (apart - slack) * (100 + percent) <= (100 - percent) * size
+                yield pa.record_batch([part["a"], part["b"], pa.array(apart)], ["a", "b", "apart"]).filter(pa.array(keep))
+
+    side = lambda x: cells.select(F.col("set").alias(x), F.col("cells").alias(f"cells_{x}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", "size", "slack", "cells_a", "cells_b").mapInArrow(compare, "a long, b long, apart long")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFrame:
-    """Those pairs (a, b) of sets whose n-grams have at least ``percent`` of their union in common."""
+    """Those pairs (a, b) of sets whose n-grams have at least ``percent`` of their union in common.
+
+    Adds ``apart``, the number of n-grams that only one of the two has.
+    """
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, left in words.slices(batch["text_a"]):
@@ -164,13 +197,44 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFr
                     (of_a, a), (of_b, b) = shingles(part["text_a"], n), shingles(right, n)
                     both, _ = distinct(np.concatenate([of_a, of_b]), np.concatenate([a, b]))
                     union = np.bincount(both, minlength=len(right))
-                    common = len(right) and np.bincount(of_a, minlength=len(right)) + np.bincount(
-                        of_b, minlength=len(right)) - union
-                    yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
+                    total = np.bincount(of_a, minlength=len(right)) + np.bincount(of_b, minlength=len(right))
+                    yield pa.record_batch([part["a"], part["b"], pa.array(2 * union - total)], ["a", "b", "apart"]) \
+                        .filter(pa.array(100 * (total - union) >= percent * union))
 
     side = lambda x: texts.select(F.col("set").alias(x), F.col("text").alias(f"text_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        verify, "a long, b long")
+    return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long, apart long")
+
+
+def _between_balls(still: DataFrame, links: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may be similar, each signature's included.
+
+    A set that is linked to a centre lies in its ball. Balls are compared by their centres; only
+    for balls near enough are members paired, and only those far enough from their centres.
+    """
+    centres = links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_anti").groupBy(
+        F.col("b").alias("set")).agg(F.min_by("a", F.struct("apart", "a")).alias("centre"), F.min("apart").alias("off"))
+    ball = written(cells.select("set", "size").join(centres, "set", "left").select(
+        "set", "size", F.coalesce("centre", "set").alias("centre"), F.coalesce("off", F.lit(0)).alias("off")), "balls")
+    widest = ball.groupBy("centre").agg(F.max("size").alias("size"), F.max("off").alias("off"))
+    spots = written(still.join(ball.select("set", "centre"), "set").groupBy("signature", "component", "centre").agg(
+        F.max("seeks").alias("seeks")), "spots")
+    one, two = (spots.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("component", "centre", "seeks")))
+                for x in "ab")
+    near = one.join(two, "signature").where("component_a < component_b and (seeks_a or seeks_b)").select(
+        F.col("centre_a").alias("a"), F.col("centre_b").alias("b")).distinct()
+    for x in "ab":
+        near = near.join(widest.select(F.col("centre").alias(x), F.col("size").alias(f"size_{x}"),
+                                       F.col("off").alias(f"off_{x}")), x)
+    near = possible(near.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("size"),
+                                (F.col("off_a") + F.col("off_b")).alias("slack")), cells, percent)
+    near = written(near.withColumnsRenamed({"a": "centre_a", "b": "centre_b"}), "near-balls")
+    one, two = (ball.select(F.col("set").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("size", "centre", "off")))
+                for x in "ab")
+    reach = (F.col("apart") - F.col("off_a") - F.col("off_b")) * (100 + percent) \
+        <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return near.join(one, "centre_a").join(two, (near["centre_b"] == two["centre_b"]) & reach).select(
+        "a", "b", (F.col("size_a") + F.col("size_b")).alias("size"), F.lit(0).alias("slack"))
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str = "doc_id",
@@ -197,6 +261,8 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
     members = written(members.withColumn("any", F.max("seeks").over(by_signature)).where("any").drop("any"), "members")
 
     involved = members.select("set").distinct()
+    cells = written(sets.where("cells is not null").join(involved, "set", "left_semi").groupBy("set").agg(
+        F.first("size").alias("size"), F.first("cells").alias("cells")), "cells")
     chosen = written(sets.where("role = 0").join(involved, "set", "left_semi").groupBy("set").agg(
         F.min(F.struct("doc_id", "place")).alias("of")).select("set", "of.*"), "chosen")
     texts = written(docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"])
@@ -204,7 +270,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
                     .dropDuplicates(["set"]), "texts")
 
     named = written(involved.select(F.col("set").alias("node"), F.col("set").alias("component")), "components")
-    closing = False
+    closing, found = False, None
     while True:
         current = members.join(named, F.col("set") == F.col("node")).drop("node")
         least, greatest = F.min("component").over(by_signature), F.max("component").over(by_signature)
@@ -213,15 +279,16 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
         if still.isEmpty():
             break
         if closing:
-            one, two = (still.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("set", "component", "seeks")))
-                        for x in "ab")
-            pairs = one.join(two, "signature").where("component_a < component_b and (seeks_a or seeks_b)") \
-                .select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
+            pairs = _between_balls(still, found, cells, percent)
         else:
             pivot = F.min(F.when(F.col("component") == F.col("least"), F.col("set"))).over(by_signature)
-            pairs = still.withColumn("a", pivot).where("component <> least").select("a", F.col("set").alias("b"))
-        pairs = written(pairs.distinct(), "pairs")
+            pairs = still.withColumn("a", pivot).where("component <> least").select("a", F.col("set").alias("b")).distinct()
+            for x in "ab":
+                pairs = pairs.join(cells.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}")), x)
+            pairs = pairs.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("size"), F.lit(0).alias("slack"))
+        pairs = written(possible(pairs, cells, percent), "pairs")
         links = written(verified(pairs, texts, percent, n), "links")
+        found = links if found is None else found.union(links)
         if not links.isEmpty():
             name = lambda x: named.select(F.col("node").alias(x), F.col("component").alias(f"{x}_in"))
             joined = components(links.join(name("a"), "a").join(name("b"), "b").select(
@@ -232,7 +299,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
         if closing:
             break
         # once few comparisons with one member find links, the rest is compared pair by pair
-        closing = links.count() * 4 < pairs.count()
+        closing = links.count() * 4 <= pairs.count()
 
     rows = sets.where("role = 0").join(named, F.col("set") == F.col("node"), "left").select(
         "doc_id", "place", F.col("size").alias("n_shingles"), F.coalesce("component", "set").alias("component"))
