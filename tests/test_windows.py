@@ -43,3 +43,29 @@ def test_lag_splits_a_hot_key_and_matches_a_plain_window(spark):
     want = {r["o"]: (r["pv"], r["po"]) for r in
             df.select("o", F.lag("v").over(w).alias("pv"), F.lag("o").over(w).alias("po")).collect()}
     assert got == want
+
+
+def test_slices_agree_when_range_borders_come_from_a_poor_sample(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from tributary.operators.windows import lag_columns
+    key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        df = spark.range(20000).select((F.col("id") % 3).alias("k"), F.xxhash64("id").alias("o"),
+                                       *[(F.col("id") * i).alias(f"c{i}") for i in range(12)])
+        w = Window.partitionBy("k").orderBy("o")
+        want = df.select("k", "o", F.lag("c1").over(w).alias("prev_c1"))
+        got = lag_columns(df, ["k"], [F.col("o")], ["c1"], slices=8)
+        assert got.select(*df.columns, "prev_c1").join(want, ["k", "o"]).where(
+            ~got["prev_c1"].eqNullSafe(want["prev_c1"])).isEmpty()
+        ranks = global_row_number(df, ["o"], "n", chunks=8).agg(
+            F.min("n"), F.max("n"), F.count_distinct("n")).first()
+        assert tuple(ranks) == (1, 20000, 20000)
+        peaks = running_max_before(df, "o", "c1", "m", chunks=8)
+        plain = df.select("o", F.max("c1").over(Window.orderBy("o").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("want"))
+        assert peaks.join(plain, "o").where("not (m <=> want)").isEmpty()
+    finally:
+        spark.conf.set(key, before)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.session import work_path
+
 
 def window_bounds(w: str = "w") -> list[Column]:
     return [F.col(f"{w}.start").alias("window_start"), F.col(f"{w}.end").alias("window_end")]
@@ -19,6 +21,20 @@ def tumbling(df: DataFrame, ts: str, size: str, keys: Sequence[str],
     return out.select(*window_bounds("w"), *keys, *[c for c in out.columns if c not in ("w", *keys)])
 
 
+def _sliced(df: DataFrame, slices: int | None, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``df`` cut into ranges of ``order``, each row with the number of its slice in ``name``.
+
+    The rows are written with their slice. Range borders come from a sample, so two reads of an
+    unwritten partitioning can disagree about the slice of a row.
+    """
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cut = df.repartitionByRange(n, *order).withColumn(name, F.spark_partition_id())
+    path = work_path(spark, "slices")
+    cut.write.parquet(path)
+    return spark.read.schema(cut.schema).parquet(path)
+
+
 def lag_columns(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 cols: Sequence[str], prefix: str = "prev_", slices: int | None = None) -> DataFrame:
     """Adds the previous row's ``cols`` within each key (null for a key's first row).
@@ -33,11 +49,8 @@ def lag_columns(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     last row of the preceding non-empty slice when that row has the same key. The table of last
     rows has one row per slice and is broadcast.
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
-    sliced = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
-              .withColumn("_slice", F.spark_partition_id()))
+    sliced = _sliced(df, slices, [*[F.col(k) for k in keys], *order], "_slice")
     w = Window.partitionBy("_slice", *keys).orderBy(*order)
     inner = sliced.select("*", F.lag(F.lit(True)).over(w).alias("_has_prev"),
                           *[F.lag(c).over(w).alias(prefix + c) for c in cols])
@@ -70,9 +83,7 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
     turned into an exclusive prefix maximum, and that small table is broadcast back.
     ``order`` must be unique.
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, order).withColumn("_chunk", F.spark_partition_id())
+    sliced = _sliced(df, chunks, [order], "_chunk")
     within = Window.partitionBy("_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     sliced = sliced.withColumn("_local", F.max(value).over(within))
     per_chunk = sliced.groupBy("_chunk").agg(F.max(value).alias("_cmax"))
@@ -88,9 +99,7 @@ def global_row_number(df: DataFrame, order: Sequence[str], out: str,
     computed without an unpartitioned window: rows are range-partitioned on ``order``, numbered
     within each slice, and offset by the row counts of the preceding slices (a table with one
     row per slice, broadcast back)."""
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *order).withColumn("_chunk", F.spark_partition_id())
+    sliced = _sliced(df, chunks, order, "_chunk")
     sliced = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_chunk").orderBy(*order)))
     counts = sliced.groupBy("_chunk").agg(F.count(F.lit(1)).alias("_n"))
