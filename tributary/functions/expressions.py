@@ -82,16 +82,16 @@ def twos_complement_int(b64) -> Column:
 
     Built from Spark functions only. A non-negative value is its bytes read as an unsigned
     number; a negative one (top bit set) is minus (bitwise complement + 1), where the complement
-    is taken digit by digit on the hex text. Values up to 15 bytes are exact; longer ones, empty
-    and missing input give null.
+    is taken digit by digit on the hex text. Leading bytes that only repeat the sign are dropped;
+    values of up to 15 other bytes are exact. Larger ones, empty and missing input give null.
     """
     raw = F.unbase64(_c(b64))
-    hx = F.hex(raw)
+    hx = F.regexp_replace(F.hex(raw), "^(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))", "")
     complement = F.translate(hx, "0123456789ABCDEF", "FEDCBA9876543210")
     top_bit = F.conv(F.substring(hx, 1, 1), 16, 10).cast("int") >= 8
     # 0 - x rather than unary minus: Spark's decimal negation rounds to 34 significant digits
     negative = (F.lit(0).cast("decimal(38,0)") - (_unsigned_hex(complement) + F.lit(1))).cast("decimal(38,0)")
-    return (F.when(raw.isNull() | (F.length(raw) == 0) | (F.length(raw) > 15),
+    return (F.when(raw.isNull() | (F.length(raw) == 0) | (F.length(hx) > 30),
                    F.lit(None).cast("decimal(38,0)"))
             .when(top_bit, negative)
             .otherwise(_unsigned_hex(hx)))

@@ -171,7 +171,7 @@ def hashed_embedding(df: DataFrame, text_col: str, out_col: str = "embedding",
     from pyspark.ml.functions import vector_to_array
 
     tmp = "_words", "_pairs", "_terms", "_tf", "_unit"
-    words = RegexTokenizer(inputCol=text_col, outputCol=tmp[0], pattern=r"\w+", gaps=False,
+    words = RegexTokenizer(inputCol=text_col, outputCol=tmp[0], pattern=r"(?U)\w+", gaps=False,
                            toLowercase=True).transform(df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit(""))))
     pairs = NGram(n=2, inputCol=tmp[0], outputCol=tmp[1]).transform(words)
     terms = pairs.withColumn(tmp[2], F.concat(F.col(tmp[0]), F.col(tmp[1])))

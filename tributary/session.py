@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,8 +45,9 @@ def build_session(master: str | None = None, app: str = "tributary",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (local tests), a fresh temporary folder is registered
-    as the checkpoint directory of this session.
+    When a local session has none, as in tests, a fresh temporary folder is registered as its
+    checkpoint directory. On a cluster a missing setting is an error: executors would write to
+    their own disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -55,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     except Exception:  # a remote session has no local context: only local tests get here
         return tempfile.mkdtemp(prefix="tributary-ckpt-")
     if not sc.getCheckpointDir():
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tributary-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
