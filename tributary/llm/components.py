@@ -14,7 +14,7 @@ def components(edges: DataFrame) -> DataFrame:
     Each pass takes the least name among neighbours and then the name of that name, so long chains
     need few passes. Names are written after each pass, and only a count reaches the driver.
     """
-    both = written(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
+    both = written(edges.select("a", "b").union(edges.select("b", "a")), "edges")
     named = written(both.groupBy(F.col("a").alias("node")).agg(
         F.least(F.min("b"), F.first("a")).alias("component")), "components")
     while True:

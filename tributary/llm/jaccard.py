@@ -162,10 +162,11 @@ def index_sets(docs: DataFrame, percent: int, n: int) -> DataFrame:
 
 
 def possible(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs (a, b, size, slack) whose counts in cells alone differ too much.
+    """Drop pairs (a, b) whose counts in cells alone differ too much.
 
-    ``size`` is the sum of both sizes. With ``slack``, sets that differ from a and b by so many
-    n-grams together must stay possible. Adds ``apart``, a lower bound of the difference of a and b.
+    Pairs may bring ``size``, to stand for the sum of both sizes, and ``slack``: sets that differ
+    from a and b by so many n-grams together must then stay possible. Adds ``apart``, a lower bound
+    of the difference of a and b.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,8 +179,12 @@ def possible(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
                 keep = (apart - slack) * (100 + percent) <= (100 - percent) * size
                 yield pa.record_batch([part["a"], part["b"], pa.array(apart)], ["a", "b", "apart"]).filter(pa.array(keep))
 
-    side = lambda x: cells.select(F.col("set").alias(x), F.col("cells").alias(f"cells_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+    side = lambda x: cells.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}"),
+                                  F.col("cells").alias(f"cells_{x}"))
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b")
+    if "slack" not in pairs.columns:
+        pairs = pairs.withColumns({"size": F.col("size_a") + F.col("size_b"), "slack": F.lit(0)})
+    return pairs.select(
         "a", "b", "size", "slack", "cells_a", "cells_b").mapInArrow(compare, "a long, b long, apart long")
 
 
@@ -233,8 +238,7 @@ def _between_balls(still: DataFrame, links: DataFrame, cells: DataFrame, percent
                 for x in "ab")
     reach = (F.col("apart") - F.col("off_a") - F.col("off_b")) * (100 + percent) \
         <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
-    return near.join(one, "centre_a").join(two, (near["centre_b"] == two["centre_b"]) & reach).select(
-        "a", "b", (F.col("size_a") + F.col("size_b")).alias("size"), F.lit(0).alias("slack"))
+    return near.join(one, "centre_a").join(two, (near["centre_b"] == two["centre_b"]) & reach).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str = "doc_id",
@@ -250,26 +254,27 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     sets = written(index_sets(docs, percent, n), "sets")
     by_signature = Window.partitionBy("signature")
+    # one dealing by signature serves the counts and the removal of repeated rows
     shared = written(sets.select("set", "role", "spare", F.explode("signatures").alias("signature")).withColumns({
         "least": F.min("set").over(by_signature), "greatest": F.max("set").over(by_signature),
-        "n": F.count(F.lit(1)).over(by_signature)}).where("least <> greatest").drop("least", "greatest"), "shared")
+        "n": F.count(F.lit(1)).over(by_signature)}).where("least <> greatest").drop("least", "greatest").distinct(),
+        "shared")
     # a set has more signatures in common with a similar one than it can spare: it leaves out the
     # most frequent ones, and looks for partners only in the others
     rank = F.row_number().over(Window.partitionBy("set", "role").orderBy(F.desc("n"), "signature"))
-    members = shared.distinct().withColumn("seeks", rank > F.col("spare")).groupBy("signature", "set").agg(
+    members = shared.repartition("set").withColumn("seeks", rank > F.col("spare")).groupBy("signature", "set").agg(
         F.max("seeks").alias("seeks"))
     members = written(members.withColumn("any", F.max("seeks").over(by_signature)).where("any").drop("any"), "members")
 
-    involved = members.select("set").distinct()
-    cells = written(sets.where("cells is not null").join(involved, "set", "left_semi").groupBy("set").agg(
-        F.first("size").alias("size"), F.first("cells").alias("cells")), "cells")
-    chosen = written(sets.where("role = 0").join(involved, "set", "left_semi").groupBy("set").agg(
-        F.min(F.struct("doc_id", "place")).alias("of")).select("set", "of.*"), "chosen")
+    cells = written(sets.where("cells is not null").groupBy("set").agg(
+        F.first("size").alias("size"), F.first("cells").alias("cells"), F.min(F.struct("doc_id", "place")).alias("of"))
+        .join(members.select("set").distinct(), "set", "left_semi").select("set", "size", "cells", "of.*"), "cells")
+    chosen = cells.select("set", "doc_id", "place")
     texts = written(docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"])
                               & (F.xxhash64("text") == F.col("place"))).select("set", "text")
                     .dropDuplicates(["set"]), "texts")
 
-    named = written(involved.select(F.col("set").alias("node"), F.col("set").alias("component")), "components")
+    named = cells.select(F.col("set").alias("node"), F.col("set").alias("component"))
     closing, found = False, None
     while True:
         current = members.join(named, F.col("set") == F.col("node")).drop("node")
@@ -283,9 +288,6 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
         else:
             pivot = F.min(F.when(F.col("component") == F.col("least"), F.col("set"))).over(by_signature)
             pairs = still.withColumn("a", pivot).where("component <> least").select("a", F.col("set").alias("b")).distinct()
-            for x in "ab":
-                pairs = pairs.join(cells.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}")), x)
-            pairs = pairs.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("size"), F.lit(0).alias("slack"))
         pairs = written(possible(pairs, cells, percent), "pairs")
         links = written(verified(pairs, texts, percent, n), "links")
         found = links if found is None else found.union(links)
