@@ -37,14 +37,14 @@ def test_exact_search_matches_brute_force(spark):
 def test_approx_search_recall(spark):
     rng = np.random.default_rng(2)
     df, ids, X = frame(spark, rng, 400, 16)
-    got = approx_search(df, df, k=10, candidates=60).collect()
+    got = approx_search(df, df, k=10, candidates=60, block_rows=150).collect()
     truth = brute(ids, X, 10)
     hits = sum(1 for r in got if r["vec_id"] in truth[r["query_id"]])
     assert hits / (10 * len(ids)) >= 0.9
 
 
-def test_ivf_on_clustered_vectors_and_fallback_keep_recall(spark):
-    from tributary.operators.vectors import estimated_recall, ivf_search, search_with_recall
+def test_ivf_on_clustered_vectors_keeps_recall(spark):
+    from tributary.operators.vectors import estimated_recall, ivf_search
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(8, 16)) * 5
     X = np.vstack([c + rng.normal(size=(60, 16)) * 0.3 for c in centers])
@@ -52,7 +52,9 @@ def test_ivf_on_clustered_vectors_and_fallback_keep_recall(spark):
                                "id long, vec array<double>")
     exact = exact_search(df, df, k=10)
     assert estimated_recall(ivf_search(df, df, k=10, candidates=80), exact) >= 0.9
-    # isotropic vectors: the inverted file misses, the recall check switches to the quantized scan
-    df2, ids, Y = frame(spark, rng, 300, 16)
-    got = search_with_recall(df2, df2, k=10, candidates=60, sample_queries=50, scan_pairs_max=0)
-    assert estimated_recall(got, exact_search(df2, df2, k=10)) >= 0.9
+
+
+def test_approx_search_takes_its_candidates_from_the_whole_corpus(spark):
+    df, ids, _ = frame(spark, np.random.default_rng(5), 200, 8)
+    got = approx_search(df, df, k=50, candidates=20, block_rows=30).groupBy("query_id").count().collect()
+    assert {r["query_id"] for r in got} == set(ids) and {r["count"] for r in got} <= {19, 20}

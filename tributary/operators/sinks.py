@@ -44,8 +44,10 @@ def upsert_log(df: DataFrame, key: str, seq: str, path: str,
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], sort: Sequence[str] = (),
                       fmt: str = "parquet") -> str:
-    """Write one folder per value of ``by``, rows sorted within each file by ``sort``."""
-    w = df.repartition(*[F.col(c) for c in by])
+    """Write one folder per value of ``by``, rows sorted within each file by ``sort``.
+
+    Tasks take ranges of ``by`` and ``sort`` together, so a large folder is written by several."""
+    w = df.repartitionByRange(*by, *sort)
     if sort:
         w = w.sortWithinPartitions(*by, *sort)
     w.write.mode("append").partitionBy(*by).format(fmt).save(path)

@@ -66,10 +66,10 @@ def exact_search(queries: DataFrame, corpus: DataFrame, k: int = 20,
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Top ``k`` corpus vectors by cosine for every query (both frames: ``id``, ``vec``).
     Ties go to the smaller id; a query never matches its own id."""
-    return _blocked(queries, corpus, _top_k(k), k, block_rows)
+    return rank_top_k(_blocked(queries, corpus, _top_k(k), RESULT_DDL, block_rows), k)
 
 
-def _blocked(queries: DataFrame, corpus: DataFrame, scorer, k: int, block_rows: int) -> DataFrame:
+def _blocked(queries: DataFrame, corpus: DataFrame, scorer, ddl: str, block_rows: int) -> DataFrame:
     nq = queries.count()
     nc = corpus.count()
     qb = max(1, math.ceil(nq / block_rows))
@@ -79,9 +79,7 @@ def _blocked(queries: DataFrame, corpus: DataFrame, scorer, k: int, block_rows:
     # every query block meets every corpus block: replicate each side across the other's blocks
     q = q.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)).cast("array<bigint>")))
     c = c.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)).cast("array<bigint>")))
-    cands = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
-             .applyInPandas(scorer, RESULT_DDL))
-    return rank_top_k(cands, k)
+    return q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(scorer, ddl)
 
 
 def _quantize(x: np.ndarray) -> np.ndarray:
@@ -89,10 +87,10 @@ def _quantize(x: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(x * 127.0), -127, 127).astype(np.int8)
 
 
-def _approx_top_k(k: int, candidates: int):
+def _candidates(candidates: int):
     def score(key, queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or corpus.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "likeness": []})
         q = np.stack(queries["vec"].to_numpy()).astype(np.float64)
         c = np.stack(corpus["vec"].to_numpy()).astype(np.float64)
         q = q / np.linalg.norm(q, axis=1, keepdims=True)
@@ -105,20 +103,17 @@ def _approx_top_k(k: int, candidates: int):
         pick = np.argpartition(-approx, m - 1, axis=1)[:, :m]          # candidates per query
         exact = np.einsum("qd,qmd->qm", q, c[pick])                    # exact cosines of those
         exact[qid[:, None] == cid[pick]] = -np.inf                     # never the query itself
-        ids = cid[pick]
-        order = np.lexsort((ids, -exact), axis=1)[:, :min(k, m)]       # score desc, then id
-        rows = np.arange(len(qid))[:, None]
-        top_s, top_id = exact[rows, order], ids[rows, order]
-        keep = np.isfinite(top_s)
+        keep = np.isfinite(exact)
         return pd.DataFrame({"query_id": np.repeat(qid, keep.sum(axis=1)).astype("int64"),
-                             "vec_id": top_id[keep].astype("int64"), "score": top_s[keep]})
+                             "vec_id": cid[pick][keep].astype("int64"), "score": exact[keep],
+                             "likeness": np.take_along_axis(approx, pick, axis=1)[keep]})
     return score
 
 
 def approx_search(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates: int = 100,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Top ``k`` by cosine among ``candidates`` corpus vectors per query and corpus block,
-    chosen by a quantized index.
+    """Top ``k`` by cosine among ``candidates`` corpus vectors per query,
+    chosen by a quantized index over the whole corpus.
 
     The index holds each unit vector as int8 codes (8x smaller than doubles). A query scans the
     codes with integer dot products, keeps the ``candidates`` best, and only those are scored
@@ -126,7 +121,10 @@ def approx_search(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates
     approximate only through quantization, which keeps recall high even for vectors without
     cluster structure, where partition-based indexes degrade.
     """
-    return _blocked(queries, corpus, _approx_top_k(k, candidates), k, block_rows)
+    found = _blocked(queries, corpus, _candidates(candidates), RESULT_DDL + ", likeness int", block_rows)
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("likeness"), "vec_id")
+    chosen = found.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= candidates)
+    return rank_top_k(chosen, k)
 
 
 def ivf_search(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates: int = 100,
@@ -182,27 +180,3 @@ def estimated_recall(found: DataFrame, exact: DataFrame) -> float:
         return 1.0
     hit = exact.join(found.select("query_id", "vec_id"), ["query_id", "vec_id"], "left_semi").count()
     return hit / total
-
-
-# Up to this many (query, vector) pairs the int8 scan is cheap enough to run outright.
-SCAN_PAIRS_MAX = 10_000_000_000
-
-
-def search_with_recall(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates: int = 100,
-                       min_recall: float = 0.9, sample_queries: int = 200,
-                       scan_pairs_max: int = SCAN_PAIRS_MAX) -> DataFrame:
-    """Approximate search that keeps a recall bound.
-
-    While queries x vectors stays below ``scan_pairs_max`` the quantized scan answers directly.
-    Beyond it the inverted file is tried, and its recall is measured on a fixed hash-selected
-    set of about ``sample_queries`` queries against the exact answer; if it falls below
-    ``min_recall`` (vectors without cluster structure) the quantized scan answers instead."""
-    nq = queries.count()
-    if nq == 0 or nq * corpus.count() <= scan_pairs_max:
-        return approx_search(queries, corpus, k, candidates)
-    buckets = max(1, nq // sample_queries)
-    probe_q = queries.filter(F.pmod(F.xxhash64("id"), F.lit(buckets)) == 0)
-    ivf_probe = ivf_search(probe_q, corpus, k, candidates)
-    if estimated_recall(ivf_probe, exact_search(probe_q, corpus, k)) >= min_recall:
-        return ivf_search(queries, corpus, k, candidates)
-    return approx_search(queries, corpus, k, candidates)

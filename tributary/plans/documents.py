@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.text import chunk_documents, collapse_newlines, embed, hashed_embedding
-from tributary.operators.vectors import exact_search, search_with_recall, usable_vectors
+from tributary.operators.vectors import approx_search, exact_search, usable_vectors
 from tributary.plans.sql import sql_text
 from tributary.sources import read_table
 
@@ -58,10 +58,10 @@ def vector_search(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
 
 def vector_search_approx(spark: SparkSession, root: str, k: int = TOP_K,
                          candidates: int = CANDIDATES) -> DataFrame:
-    """The same search answered from about ``candidates`` index candidates per query, with the
-    index chosen so that measured recall stays at or above 90%."""
+    """The same search answered from ``candidates`` candidates per query, which a quantized
+    index chooses; their scores are exact."""
     v = _embeddings(spark, root)
-    return search_with_recall(v, v, k, candidates, min_recall=0.9)
+    return approx_search(v, v, k, candidates)
 
 
 INDEX_SCHEMA = ("id bigint, item_id string, review_text string, text_hash string, "
@@ -118,16 +118,16 @@ def review_search(spark: SparkSession, root: str, queries: DataFrame | None = No
     from tributary.plans.shop_tables import TOPIC_PREFIX, change_log
     from tributary.session import work_path
     from tributary.streaming.merge import read_target
-    from tributary.streaming.replay import land_in_order, stream_of
+    from tributary.streaming.replay import landed_in_order, stream_of
 
     enc = encoder
     base = workdir or work_path(spark, "review_index")
     raw = change_log(spark, root).filter(F.col("topic") == TOPIC_PREFIX + "reviews")
-    land_in_order(raw, f"{base}/landing", "arrived_at", slices)
-    q = (stream_of(spark, f"{base}/landing", raw.schema).writeStream
-         .foreachBatch(_index_batch(f"{base}/index", enc))
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    for _ in landed_in_order(raw, f"{base}/landing", "arrived_at", slices):
+        q = (stream_of(spark, f"{base}/landing", raw.schema).writeStream
+             .foreachBatch(_index_batch(f"{base}/index", enc))
+             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+        q.awaitTermination()
     index = read_target(spark, f"{base}/index")
     qs = queries if queries is not None else index.select(F.col("id").alias("query_id"),
                                                           F.col("review_text").alias("text"))

@@ -154,23 +154,23 @@ def status_code_counts(spark: SparkSession, root: str, workdir: str | None = Non
     kept in a table keyed by status code: the running aggregate emits changed counts each
     micro-batch and they are upserted into the keyed table."""
     from tributary.streaming.merge import merge_batch, read_target
-    from tributary.streaming.replay import land_in_order, stream_of
+    from tributary.streaming.replay import landed_in_order, stream_of
 
     base = workdir or work_path(spark, "status_code_counts")
     raw = topic(spark, root, "access_log")
-    land_in_order(raw, f"{base}/landing", "arrived_at", slices)
-    lines = stream_of(spark, f"{base}/landing", raw.schema).select(
-        value_text("msg_value").alias("line"))
 
     def prepare(b: DataFrame, batch_id: int) -> DataFrame:
         # a later batch carries the newer running count of a code
         return b.select("status_code", "count", F.lit(batch_id).cast("bigint").alias("_v"),
                         F.lit(False).alias("_deleted"))
 
-    q = (running_status_counts(lines).writeStream.outputMode("update")
-         .foreachBatch(merge_batch(f"{base}/table", ["status_code"], "_v", prepare, with_batch_id=True))
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    for _ in landed_in_order(raw, f"{base}/landing", "arrived_at", slices):
+        lines = stream_of(spark, f"{base}/landing", raw.schema).select(
+            value_text("msg_value").alias("line"))
+        q = (running_status_counts(lines).writeStream.outputMode("update")
+             .foreachBatch(merge_batch(f"{base}/table", ["status_code"], "_v", prepare, with_batch_id=True))
+             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+        q.awaitTermination()
     return read_target(spark, f"{base}/table").select("status_code", "count")
 
 

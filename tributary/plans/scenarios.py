@@ -147,24 +147,20 @@ CALL_XML_DDL = ("user_id string, start_time string, call_id string, call_time_se
                 f"{CORRUPT} string")
 
 
-def xml_root_is(xml, name: str):
-    """True when the document's root element is ``name``."""
-    return F.regexp_extract(xml, r"^\s*(?:<\?[^>]*\?>\s*)?<([A-Za-z_][\w.\-]*)", 1) == F.lit(name)
-
-
 def parse_xml(xml, ddl: str):
     return F.from_xml(xml, ddl, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
-def xml_ok(parsed, xml, root_name: str):
-    return parsed.isNotNull() & parsed[CORRUPT].isNull() & xml_root_is(xml, root_name)
+def xml_ok(parsed):
+    """True for well-formed XML, whatever its root element, comments or prefixes."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
     """Sales calls from XML call logs and website sessions in one engagement schema."""
     calls = payloads(spark, root, "call_logs").select(F.col("v.xml").alias("xml"))
     calls = calls.select("xml", parse_xml(F.col("xml"), CALL_XML_DDL).alias("x"))
-    calls = calls.filter(xml_ok(F.col("x"), F.col("xml"), "call_log")).select(
+    calls = calls.filter(xml_ok(F.col("x"))).select(
         nullif_empty("x.user_id").alias("user_id"),
         F.try_to_timestamp(nullif_empty("x.start_time"), F.lit(CLOCK)).alias("engagement_datetime"),
         F.lit("sales call").alias("engagement_type"),
@@ -235,7 +231,7 @@ def delivery_progress(spark: SparkSession, root: str) -> DataFrame:
     """Percent of the way a driver has come from the branch to the customer."""
     p = payloads(spark, root, "delivery_updates").select(F.col("v.xml").alias("xml"))
     x = p.select("xml", parse_xml(F.col("xml"), DELIVERY_XML_DDL).alias("o"))
-    x = x.filter(xml_ok(F.col("o"), F.col("xml"), "order"))
+    x = x.filter(xml_ok(F.col("o")))
     o = F.col("o")
     dispatched = nullif_empty(o["timestamps"]["dispatched_at"])
     completed = nullif_empty(o["timestamps"]["completed_at"])

@@ -56,7 +56,7 @@ def outbox_router(spark: SparkSession, root: str, prefix: str = "outbox",
     write_partitioned(out.select("topic", "key", "value",
                                  F.array(F.struct(F.lit("message_id").alias("key"),
                                                   F.col("message_id").alias("value"))).alias("headers")),
-                      target or work_path(spark, "outbox"), ["topic"], fmt="json")
+                      target or work_path(spark, "outbox"), ["topic"], ["key"], fmt="json")
     return out.select("message_id", "topic", "key", "value", "lsn")
 
 
