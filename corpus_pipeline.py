@@ -28,15 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id.
 
-    Documents without words stay. Of rows that repeat that id, one stays.
+    Documents without words stay, and so do unlike documents that have no id or share one.
     """
-    groups = jaccard.similar_documents(docs)
+    groups = jaccard.similar_documents(docs).where("n_shingles > 0")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "place"))
-    kept = groups.where("n_shingles > 0").groupBy("component_id").agg(first.alias("first")).select("first.*")
-    kept = kept.select(F.col("doc_id").alias("of"), F.col("place").alias("at")).union(
-        groups.where("n_shingles = 0").select("doc_id", "place")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("of")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("at"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = groups.groupBy("component").agg(first.alias("first")).select(
+        F.col("first.doc_id").alias("of"), F.col("first.place").alias("at"))
+    text = F.coalesce(docs["text"], F.lit(""))
+    same = docs["doc_id"].eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("at"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).union(
+        docs.where(~text.rlike(jobs.WORD)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

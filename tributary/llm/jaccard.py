@@ -245,9 +245,10 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
                       text: str = "text") -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
-    Returns doc_id, place (a hash of the text, which tells rows with one id apart), n_shingles and
-    component_id, the smallest doc_id that links reach. Documents without words are linked with
-    nothing. ``percent`` is 50 to 100.
+    Returns doc_id, place (a hash of the text, which tells rows with one id apart), n_shingles,
+    component_id, the smallest doc_id that links reach, and component, which names the component
+    also where ids are null or repeated. Documents without words are linked with nothing and have
+    no component. ``percent`` is 50 to 100.
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be 50 to 100")
@@ -309,4 +310,5 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
     least = written(rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")), "least")
     return rows.join(least, "component", "left").select(
         "doc_id", "place", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-        .otherwise(F.col("doc_id")).alias("component_id"))
+        .otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(F.col("n_shingles") > 0, F.col("component")).alias("component"))

@@ -110,7 +110,7 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose word 5-grams are at least 75% the same."""
-    return jaccard.similar_documents(_table(spark, tables_dir, "documents")).drop("place")
+    return jaccard.similar_documents(_table(spark, tables_dir, "documents")).drop("place", "component")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
