@@ -47,9 +47,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens."""
+    """Pack the documents into sequences of 2,048 tokens; ``ids`` holds the token ids of each piece."""
     definition = jobs.tokenizer_file("word_bpe_49k.json").decode()
-    return packing.pack(packing.encoded_pieces(docs, definition, end_id=0, capacity=2048), 2048)
+    return packing.pack(packing.encoded_pieces(docs, definition, end_id=0, capacity=2048, keep_ids=True), 2048)
 
 
 STAGES = [

@@ -59,10 +59,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens."""
-    pieces = packing.encoded_pieces(_table(spark, tables_dir, "documents"),
-                                    tokenizer_file("word_bpe_49k.json").decode(), end_id=0, capacity=2048)
-    return packing.pack(pieces, 2048)
+    """Pack all documents into sequences of 2,048 tokens and digest the token ids of each piece."""
+    pieces = packing.encoded_pieces(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode(),
+                                    end_id=0, capacity=2048, keep_ids=True)
+    return packing.pack(pieces, 2048).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def document_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
