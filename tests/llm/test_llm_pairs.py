@@ -55,6 +55,16 @@ def test_components_equal_brute_force(spark, seed):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == brute_components(rows)
 
 
+@pytest.mark.parametrize("percent", [50, 66])
+def test_very_short_texts_are_linked(spark, percent):
+    """Made-up texts of one to five n-grams, each pair with words of its own."""
+    lengths = [(a, b) for a in range(5, 10) for b in range(a + 1, 10)]
+    texts = [" ".join(f"p{i}w{k}" for k in range(n)) for i, pair in enumerate(lengths) for n in pair]
+    rows = list(enumerate(texts))
+    got = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent)
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == brute_components(rows, percent)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.similar_documents(docs).collect() == []

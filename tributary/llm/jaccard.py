@@ -27,9 +27,9 @@ from tributary.llm import words
 from tributary.llm.components import components
 from tributary.llm.storage import written
 
-#: sizes at which bands begin; the first two index one-deletion neighbourhoods
-BANDS = 3 * 2 ** np.arange(40, dtype=np.int64)
-DELETION_BANDS = 2
+#: sizes at which bands begin; the first three index one-deletion neighbourhoods
+BANDS = np.append(1, 3 * 2 ** np.arange(40, dtype=np.int64))
+DELETION_BANDS = 3
 #: n-grams are also counted in so many cells; counts that differ by more than D rule a pair out
 CELLS = 256
 
@@ -76,7 +76,7 @@ def signatures(owner: np.ndarray, found: np.ndarray, size: np.ndarray, band: np.
     """
     sets = len(size)
     small = band < DELETION_BANDS
-    segments = np.where(small, band + 1, BANDS[np.minimum(band, 39)])
+    segments = np.where(small, np.maximum(band, 1), BANDS[np.minimum(band, 40)])
     tag = words.mixed(band.astype(np.uint64) + np.uint64(77))
     # a hash of its own: equal remainders must not bring equal order
     segment = (words.mixed(found ^ words.MIX) % segments[owner].astype(np.uint64)).astype(np.int64)
@@ -125,7 +125,9 @@ def index_sets(docs: DataFrame, percent: int, n: int) -> DataFrame:
                     name[owner[first]] = words.mixed(np.add.reduceat(words.mixed(found), first))
                 fresh = np.zeros(len(texts), bool)  # copies met before need no signatures again
                 fresh[np.unique(name, return_index=True)[1]] = True
-                fresh &= (size >= BANDS[0]) & np.fromiter((x not in met for x in name.tolist()), bool, len(name))
+                # a set so small that one n-gram more is too many is similar only to its equals
+                fresh &= (size > 0) & (100 * size >= percent * (size + 1))
+                fresh &= np.fromiter((x not in met for x in name.tolist()), bool, len(name))
                 if len(met) > 200_000:
                     met.clear()
                 met.update(name[fresh].tolist())
@@ -133,7 +135,7 @@ def index_sets(docs: DataFrame, percent: int, n: int) -> DataFrame:
                 low = BANDS[np.maximum(band, 0)]
                 for role in (0, 1):
                     if role:
-                        use = fresh & (band > 0) & (size * percent < low * 100)
+                        use = fresh & (band > 0) & (size * percent <= (low - 1) * 100)
                         most = (100 - percent) * (size + low - 1) // (100 + percent)
                     else:
                         use, most = fresh, (100 - percent) * size // percent
