@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm import (
-    fingerprints, inner_products, jaccard, learning, mixing, packing, quality, token_counts, token_files, toxicity, warc,
+    byte_pairs, filter_audit, fingerprints, inner_products, jaccard, learning, mixing, packing, periodic, quality,
+    token_counts, token_files, toxicity, warc,
 )
 from tributary.llm.storage import new_folder
 
@@ -117,3 +118,44 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five largest integer inner products of every 50th embedding with all others."""
     vectors = inner_products.quantized(_table(spark, tables_dir, "embeddings"), 256.0)
     return inner_products.largest_products(vectors, "vec_id % 50 = 0", 5)
+
+
+def encoding_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode its ids again, and digest both."""
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), definition).alias("ids"))
+    return encoded.select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), definition), 256).alias("decoded_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, the one with most periods, and digests of all runs and the collapsed text."""
+    def more(best, run):
+        return F.when(best.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best)
+
+    found = docs.select("doc_id", periodic.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    top = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), more)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), top.alias("top"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "top.*", F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+             "runs_sha256", "collapsed_sha256")
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove per language in each of their 120 orders, labelled documents included.
+
+    A: under 100 words. B: under 80% of the words are distinct. C: over 10% capital letters.
+    D: any of ``#$%&*|``. E: the text of an earlier document.
+    """
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    found = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    fails = [F.coalesce(F.size(found), F.lit(0)) < 100, 100 * F.size(F.array_distinct(found)) < 80 * F.size(found),
+             100 * F.regexp_count("text", F.lit("[A-Z]")) > 10 * F.length("text"), F.col("text").rlike("[#$%&*|]")]
+    rows = filter_audit.failures(_table(spark, tables_dir, "documents"), "text", fails, F.coalesce("lang", F.lit("")))
+    counts = filter_audit.failure_counts(rows.join(labels, "doc_id", "left"), len(fails), "good", "toxic")
+    return filter_audit.order_report(counts, "ABCDE")
