@@ -108,3 +108,41 @@ def global_row_number(df: DataFrame, order: Sequence[str], out: str,
     joined = sliced.join(F.broadcast(offsets), "_chunk")
     return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint")) \
         .drop("_chunk", "_local", "_off")
+
+
+def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, out: str,
+                 slices: int | None = None) -> DataFrame:
+    """Adds ``out`` = the last non-null ``value`` of the key up to and including each row.
+
+    Like ``lag_columns``, a key with many rows is split over several slices. What a slice knows
+    last about its last key is carried to the slices behind it, in a table with one row per slice.
+    """
+    order = list(order)
+    sliced = _sliced(df, slices, [*[F.col(k) for k in keys], *order], "_slice")
+    here = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inner = sliced.withColumn("_known", F.last(value, ignorenulls=True).over(here))
+    place = F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *order)
+    key = F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    ends = inner.groupBy("_slice").agg(F.max_by(F.struct(key.alias("key"), F.col("_known").alias("known")), place).alias("_end"))
+    carried = Window.partitionBy("_end.key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
+    ends = ends.withColumn("_carried", F.last("_end.known", ignorenulls=True).over(carried)) \
+        .withColumn("_next", F.lead("_slice").over(Window.orderBy("_slice")))
+    before = F.broadcast(ends.select(F.col("_next").alias("_b_slice"), F.col("_end.key").alias("_b_key"), "_carried"))
+    joined = inner.join(before, (F.col("_slice") == F.col("_b_slice")) & key.eqNullSafe(F.col("_b_key")), "left")
+    return joined.select(*df.columns, F.coalesce("_known", "_carried").alias(out))
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, seq: str, out: str) -> DataFrame:
+    """Each row of ``left`` with the ``right`` row of its key that has the greatest smaller ``seq``,
+    as a struct ``out`` (null if there is none).
+
+    Both sides are laid on one line per key and the last right row is filled forward, so the work
+    is linear even where one key holds a large part of both.
+    """
+    payload = F.struct(*left.columns)
+    rows = left.select(F.col(key).alias("_key"), F.col(seq).alias("_at"), F.lit(0).alias("_side"), payload.alias("_left"),
+                       F.lit(None).cast(right.select(F.struct(*right.columns).alias("r")).schema["r"].dataType).alias("_right"))
+    known = right.select(F.col(key).alias("_key"), F.col(seq).alias("_at"), F.lit(1).alias("_side"),
+                         F.lit(None).cast(rows.schema["_left"].dataType).alias("_left"), F.struct(*right.columns).alias("_right"))
+    filled = fill_forward(rows.unionByName(known), ["_key"], [F.col("_at"), F.col("_side")], "_right", "_found")
+    return filled.where("_side = 0").select("_left.*", F.col("_found").alias(out))
