@@ -14,7 +14,9 @@ from tributary.functions import haversine_km, iso_timestamp, nullif_empty
 from tributary.operators.windows import lag_columns, tumbling, window_bounds
 from tributary.plans.messages import payloads
 from tributary.plans.sql import sql_text
+from tributary.session import work_path
 from tributary.sources.log import CORRUPT
+from tributary.streaming.click_windows import JUDGED
 
 CLOCK = "yyyy-MM-dd HH:mm:ss"
 
@@ -80,6 +82,44 @@ def clickstream_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize_clicks(clicks(spark, root).filter(F.col("event_time").isNotNull()))
 
 
+def clickstream_summary_stream(spark: SparkSession, root: str, workdir: str | None = None, slices: int = 2,
+                               delay_seconds: int = 30, late_seconds: int = 1800) -> DataFrame:
+    """The hourly summary kept by a stream in order of arrival, each window's latest row.
+
+    A click is on time while its window has not ended under the watermark, the greatest event time
+    before it less ``delay_seconds``; then it is taken as late for ``late_seconds``. All rows told, in the
+    order of the windows' changes, are in ``{workdir}/summaries``, and every click with its verdict, the
+    dropped ones too, in ``{workdir}/clicks`` (see ``dropped_clicks``).
+    """
+    from tributary.streaming.click_windows import end_stream, judge_clicks, latest_summaries, summarize_judged
+    from tributary.streaming.replay import landed_in_order, stream_of
+
+    base = workdir or work_path(spark, "clickstream_summary_stream")
+    source = clicks(spark, root).where(F.col("event_time").isNotNull())
+
+    def drain(writer, name: str) -> None:
+        writer.option("checkpointLocation", f"{base}/checkpoints/{name}").trigger(availableNow=True).start().awaitTermination()
+
+    def tell() -> None:
+        judged = stream_of(spark, f"{base}/clicks", JUDGED)
+        drain(summarize_judged(judged, delay_seconds, late_seconds).writeStream.format("parquet")
+              .option("path", f"{base}/summaries"), "summaries")
+
+    for _ in landed_in_order(source, f"{base}/landing", "arrived_at", slices):
+        drain(stream_of(spark, f"{base}/landing", source.schema).writeStream.foreachBatch(
+            judge_clicks(f"{base}/clicks", delay_seconds, late_seconds)), "clicks")
+        tell()
+    end_stream(spark, f"{base}/clicks", late_seconds)
+    tell()
+    return latest_summaries(spark.read.parquet(f"{base}/summaries"))
+
+
+def dropped_clicks(spark: SparkSession, workdir: str) -> int:
+    """Number of clicks that a run of ``clickstream_summary_stream`` in ``workdir`` dropped as too late."""
+    judged = spark.read.schema(JUDGED).parquet(f"{workdir}/clicks")
+    return judged.where("kind = 'dropped'").select("msg_offset").distinct().count()
+
+
 def peak_engagement_window(spark: SparkSession, root: str) -> DataFrame:
     """For each user and site, the one-hour window (sliding every 15 minutes) with the most
     engagement seconds; ties go to the earliest window."""
