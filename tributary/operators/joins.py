@@ -53,6 +53,40 @@ def service_enrich(df: DataFrame, key: str, fetch: Callable[[pd.Series], pd.Data
     return df.join(fetched, df[key] == fetched["key"], "left").drop(fetched["key"])
 
 
+class LookupFailed(RuntimeError):
+    """A service could not answer for a key, and the job was told not to go on without it."""
+
+
+def lookup_each(keys: DataFrame, key: str, ask: Callable[[str], tuple | None], fields: dict[str, str],
+                on_error: str = "null") -> DataFrame:
+    """Ask a service for every row of ``keys``, which holds each key once.
+
+    ``ask`` gets a key and returns the values of ``fields`` (name to type), or None if the service does
+    not know it; any exception is a failed lookup. Adds ``outcome`` (``found``, ``missing`` or ``failed``)
+    and the fields, null unless found. ``on_error="fail"`` raises :class:`LookupFailed` at the first
+    failure; ``"null"`` goes on. A null key is missing and is not asked for.
+    """
+    if on_error not in ("null", "fail"):
+        raise ValueError(f"on_error is 'null' or 'fail', not {on_error!r}")
+
+    def outcome(value: str | None) -> tuple:
+        try:
+            answer = None if value is None else ask(value)
+        except Exception as error:
+            if on_error == "fail":
+                raise LookupFailed(f"lookup of {value!r} failed") from error
+            return ("failed", *[None] * len(fields))
+        return ("found", *answer) if answer is not None else ("missing", *[None] * len(fields))
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            names = rows[key].astype(object).where(rows[key].notna(), None)
+            answers = pd.DataFrame([outcome(n) for n in names], columns=["outcome", *fields], index=rows.index)
+            yield pd.concat([rows, answers], axis=1)
+
+    ddl = ", ".join([keys.schema.toDDL(), "outcome string", *[f"`{n}` {t}" for n, t in fields.items()]])
+    return keys.mapInPandas(call, ddl)
+
 
 def lookup_udf(mapping: dict, return_type: str = "string"):
     """A vectorized scalar function that looks keys up in a small fixed mapping (bounded by the

@@ -317,14 +317,44 @@ def pointer_velocity(spark: SparkSession, root: str) -> DataFrame:
     s = pointer_samples(spark, root)
     order = [F.col("server_time"), F.col("determined_at"), F.col("msg_offset"), F.col("pos")]
     s = lag_columns(s, ["session_id"], order, ["determined_at", "dx", "dy"], "prev_")
+    return with_velocity(s)
+
+
+def with_velocity(samples: DataFrame) -> DataFrame:
+    """Time, distance and velocity between each sample and the one before it (its ``prev_`` columns)."""
     t = F.abs(F.col("determined_at") - F.col("prev_determined_at"))
     d = F.sqrt(F.pow(F.col("dx") - F.col("prev_dx"), 2) + F.pow(F.col("dy") - F.col("prev_dy"), 2))
-    return s.select(
+    return samples.select(
         "session_id", "server_time", "determined_at", "dx", "dy", "size",
         t.alias("t_delta"), d.alias("d_delta"),
         F.when(t.isNull() | (t == 0), F.lit(0.0)).otherwise(d / t).alias("velocity"))
 
 
+def pointer_velocity_stream(spark: SparkSession, root: str, workdir: str | None = None, slices: int = 2,
+                            delay: str = "2 hours") -> DataFrame:
+    """``pointer_velocity`` of a stream of samples that arrive out of order, up to ``delay`` late."""
+    from tributary.streaming.keyed_state import previous_row_stream
+    from tributary.streaming.replay import land_slice, landed_in_order, stream_of
+
+    base = workdir or work_path(spark, "pointer_velocity_stream")
+    source = pointer_samples(spark, root).where(F.col("server_time").isNotNull())
+
+    def drain() -> None:
+        samples = previous_row_stream(stream_of(spark, f"{base}/landing", source.schema), "session_id", "server_time",
+                                      ["determined_at", "msg_offset", "pos"], delay)
+        samples = samples.select("*", *[F.col(f"prev.{c}").alias(f"prev_{c}") for c in ("determined_at", "dx", "dy")])
+        (with_velocity(samples).writeStream.format("parquet").option("path", f"{base}/velocity")
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+
+    for _ in landed_in_order(source, f"{base}/landing", "msg_offset", slices):
+        drain()
+    # a last row far ahead, which stays behind itself, releases all others
+    end = spark.range(1).select(F.timestamp_seconds(F.lit(7_258_118_400)).alias("server_time"))
+    land_slice(spark.createDataFrame([], source.schema).unionByName(end, allowMissingColumns=True), f"{base}/landing")
+    drain()
+    return spark.read.parquet(f"{base}/velocity")
+
+
 def pointer_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Per session and 10 seconds: sample count, velocity distribution, distance, duration."""
     v = pointer_velocity(spark, root).filter(F.col("server_time").isNotNull())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,17 @@ def land_slice(df: DataFrame, landing: str) -> None:
     df.write.mode("append").parquet(landing)
 
 
+def land_new(df: DataFrame, landing: str, order: str) -> None:
+    """Append the rows of a log that lie beyond what ``landing`` holds already."""
+    try:
+        last = df.sparkSession.read.schema(df.schema).parquet(landing).agg(F.max(order)).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    land_slice(df if last is None else df.where(F.col(order) > last), landing)
+
+
 def landed_in_order(df: DataFrame, landing: str, order: str, slices: int = 4) -> Iterator[int]:
     """Land ``df`` as ``slices`` consecutive slices by ``order`` (equal-width ranges of a number
     or a timestamp). Yields after each one, for the caller to drain the stream. An empty table
