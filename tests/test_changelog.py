@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tributary.operators.changelog import (
-    current_rows, materialize, merge_into, read_envelopes, to_changelog,
+    current_rows, materialize, read_envelopes, to_changelog,
 )
+from tributary.streaming import change_sets as cs
 
 ROW = "id bigint, name string"
 
@@ -68,15 +69,15 @@ def test_current_rows_ignore_arrival_order(spark):
     assert a == b == {1, 4}
 
 
-def test_merge_keeps_tombstones_and_is_idempotent(spark):
+def test_state_keeps_tombstones_and_is_idempotent(spark):
     schema = "id bigint, v string, last_seq bigint, _deleted boolean"
-    target = spark.createDataFrame([(1, "x", 5, False), (2, "y", 6, False)], schema)
+    table = spark.createDataFrame([(1, "x", 5, False), (2, "y", 6, False)], schema).withColumn("_batch", F.lit(0).cast("long"))
     batch = spark.createDataFrame([(1, None, 9, True), (3, "z", 7, False), (3, "z2", 8, False)], schema)
-    once = merge_into(target, batch, ["id"])
-    twice = merge_into(once, batch, ["id"])
-    assert sorted(once.collect()) == sorted(twice.collect())
+    once = cs.with_batch(table, batch, 1)
+    twice = cs.with_batch(once, batch, 1)
+    assert sorted(cs.state(once, ["id"]).collect()) == sorted(cs.state(twice, ["id"]).collect())
     late = spark.createDataFrame([(1, "old", 4, False)], schema)
-    after_late = {r["id"]: (r["v"], r["_deleted"]) for r in merge_into(once, late, ["id"]).collect()}
+    after_late = {r["id"]: (r["v"], r["_deleted"]) for r in cs.state(cs.with_batch(once, late, 2), ["id"]).collect()}
     assert after_late == {1: (None, True), 2: ("y", False), 3: ("z2", False)}
 
 
@@ -102,16 +103,14 @@ def test_merges_in_any_split_and_order_equal_latest_per_key(spark, changes, part
             seen.add((k, s))
             uniq.append((k, s, d, v))
     schema = "k int, last_seq int, _deleted boolean, v string"
-    target = spark.createDataFrame([], schema)
+    target = spark.createDataFrame([], schema + ", _batch long")
     shuffled = uniq[:]
     rnd.shuffle(shuffled)
     for i in range(parts):
         chunk = shuffled[i::parts]
         batch = spark.createDataFrame(chunk, schema)
-        target = merge_into(target, batch, ["k"])
-        target = merge_into(target, batch, ["k"])
-        target = spark.createDataFrame(target.collect(), schema)
-    got = {r["k"]: r["v"] for r in target.collect() if not r["_deleted"]}
+        target = cs.with_batch(cs.with_batch(target, batch, i), batch, i)
+    got = {r["k"]: r["v"] for r in cs.live(cs.state(target, ["k"])).collect()}
     latest = {}
     for k, s, d, v in uniq:
         if k not in latest or s > latest[k][0]:
@@ -119,17 +118,16 @@ def test_merges_in_any_split_and_order_equal_latest_per_key(spark, changes, part
     assert got == {k: v for k, (s, d, v) in latest.items() if not d}
 
 
-def test_committed_listing_without_jvm_matches(spark):
-    from tributary.session import work_path
-    from tributary.streaming.merge import (
-        _list_committed_arrow, _list_committed_jvm, committed_batches, write_batch_once,
-    )
-    root = work_path(spark, "listing")
-    df = spark.createDataFrame([(1,)], "x int")
-    write_batch_once(df, root, 0)
-    write_batch_once(df, root, 0)
-    write_batch_once(df, root, 3)
-    assert sorted(committed_batches(spark, root)) == [0, 3]
-    def names(items):
-        return sorted(n for n, _ in items)
-    assert names(_list_committed_arrow(root.replace("file:", ""))) == names(_list_committed_jvm(spark, root))
+def test_change_sets_survive_replays_and_late_changes(spark, tmp_path):
+    path, schema = f"{tmp_path}/table", "k int, v string, last_seq long, _deleted boolean"
+    assert cs.appended(spark, path, schema).count() == 0
+    batches = [[(1, "a", 1, False), (2, "b", 2, False)], [(1, None, 5, True), (3, "c", 6, False)], [(1, "late", 3, False), (3, "d", 7, False)]]
+    for n, rows in enumerate(batches):
+        for _ in range(1 + (n == 1)):  # the second batch runs twice
+            cs.append_batch(spark.createDataFrame(rows, schema), path, n)
+    assert {tuple(r) for r in cs.read_table(spark, path, ["k"]).select("k", "v").collect()} == {(2, "b"), (3, "d")}
+    assert cs.appended(spark, path, schema, before=1).count() == 2
+    cs.compact(spark, path, f"{tmp_path}/small", ["k"])
+    assert spark.read.parquet(f"{tmp_path}/small").count() == 3  # the deleted key stays known
+    cs.append_batch(spark.createDataFrame([(1, "late", 4, False)], schema), f"{tmp_path}/small", 3)
+    assert {r.k for r in cs.read_table(spark, f"{tmp_path}/small", ["k"]).collect()} == {2, 3}

@@ -1,4 +1,4 @@
-"""Change data: envelopes, changelogs with row kinds, materialization and merges.
+"""Change data: envelopes, changelogs with row kinds, materialization and differences.
 
 Changelog convention: an ordinary DataFrame with the row's columns, ``_op`` (``+I``, ``-U``,
 ``+U``, ``-D``) and ``_seq`` (a total order within each key, taken from the log position). A
@@ -20,8 +20,6 @@ SHOP_SOURCE_DDL = ("version string, connector string, name string, ts_ms bigint,
                    "db string, `schema` string, `table` string, txId bigint, lsn bigint")
 TX_DDL = "id string, total_order bigint, data_collection_order bigint"
 
-OP_RANK = {"-D": 0, "-U": 0, "+I": 1, "+U": 1}
-
 
 def envelope_ddl(row_ddl: str, under_payload: bool = True,
                  source_ddl: str = SHOP_SOURCE_DDL) -> str:
@@ -121,37 +119,6 @@ def current_rows(envelopes: DataFrame, key: str, seq: Column | None = None) -> D
     return latest.filter(F.col("op") != "d")
 
 
-def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def merge_into(target: DataFrame, changes: DataFrame, keys: Sequence[str],
-               seq: str = "last_seq", deleted: str = "_deleted") -> DataFrame:
-    """One merge step: remove every key changed in ``changes`` and insert its latest row.
-
-    ``target`` and ``changes`` have the same columns, including ``seq`` and the boolean
-    ``deleted``. Deleted keys stay in the result as tombstones with their position, so an
-    older change arriving later cannot revive them; readers filter ``deleted``. Keys compare
-    null-safely (a null key is a key). The step is idempotent: merging the same batch twice
-    gives the same table.
-    """
-    incoming = latest_per_key(changes, keys, [F.col(seq)])
-    touched = incoming.select(*keys)
-    untouched = target.join(touched, _same_keys(target, touched, keys), "left_anti")
-    contested = latest_per_key(
-        target.join(touched, _same_keys(target, touched, keys), "left_semi")
-        .unionByName(incoming.select(*target.columns)), keys, [F.col(seq)])
-    return untouched.unionByName(contested.select(*target.columns))
-
-
-def live(table: DataFrame, deleted: str = "_deleted") -> DataFrame:
-    return table.filter(~F.col(deleted)).drop(deleted)
-
-
 def diff_keyed(old: DataFrame, new: DataFrame, keys: Sequence[str], seq: Column) -> DataFrame:
     """The changelog that turns ``old`` into ``new`` (same columns, unique ``keys``): ``-D``
     for rows that disappeared, ``+I`` for new rows, ``-U``/``+U`` pairs for changed rows;

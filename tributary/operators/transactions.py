@@ -36,8 +36,8 @@ def markers(log: DataFrame, topic: str) -> DataFrame:
 
 
 def tx_changes(log: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Changes of the listed tables that carry a transaction id, with their raw value."""
-    c = log.filter(F.col("topic").isin(*topics)).select(
+    """Changes of the listed tables (all tables, if none is listed) that carry a transaction id, with their raw value."""
+    c = (log.filter(F.col("topic").isin(*topics)) if topics else log).select(
         "change_offset", "arrived_at", value_text("change_value").alias("raw"),
         parse_json(value_text("change_value"), CHANGE_DDL).alias("c"))
     c = c.filter(json_ok(F.col("c")) & F.col("c.payload.transaction.id").isNotNull())

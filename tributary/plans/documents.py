@@ -72,25 +72,21 @@ def _index_batch(target: str, encoder):
     """``foreachBatch`` body keeping the review index: the batch's latest change per review is
     compared with the indexed text by hash; only new or changed texts are embedded, unchanged
     ones keep their vector, deleted reviews become tombstones (and leave search)."""
-    from tributary.operators.changelog import latest_per_key, merge_into, read_envelopes, row_image
+    from tributary.operators.changelog import latest_per_key, read_envelopes, row_image
     from tributary.plans.shop_tables import ROW_DDL, TOPIC_PREFIX
     from tributary.sources import topic_messages
-    from tributary.streaming.merge import committed_batches, latest_version, write_batch_once
+    from tributary.streaming.change_sets import append_batch, appended, state
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_batches(spark, target):
-            return
         env = read_envelopes(topic_messages(batch, TOPIC_PREFIX + "reviews"), ROW_DDL["reviews"])
         ch = env.select(row_image()["id"].alias("id"), F.col("after.item_id").alias("item_id"),
                         F.col("after.review_text").alias("review_text"),
                         F.col("source.lsn").alias("last_seq"), (F.col("op") == "d").alias("_deleted"))
         ch = latest_per_key(ch, ["id"], [F.col("last_seq")]).withColumn(
             "text_hash", F.sha2(F.coalesce("review_text", F.lit("")), 256))
-        prev = latest_version(spark, target, batch_id)
-        if prev is None:
-            prev = spark.createDataFrame([], INDEX_SCHEMA)
-        known = prev.select("id", F.col("text_hash").alias("_h"), F.col("vec").alias("_v"))
+        known = appended(spark, target, INDEX_SCHEMA, batch_id).join(ch.select("id"), "id", "left_semi")
+        known = state(known, ["id"]).select("id", F.col("text_hash").alias("_h"), F.col("vec").alias("_v"))
         j = ch.join(known, "id", "left")
         reuse = j.filter(F.col("_deleted") | (F.col("text_hash") == F.col("_h"))).select(
             "id", "item_id", "review_text", "text_hash",
@@ -100,7 +96,7 @@ def _index_batch(target: str, encoder):
         fresh = (hashed_embedding(fresh, "review_text", "vec") if encoder is None
                  else fresh.withColumn("vec", embed(F.col("review_text"), encoder)))
         fresh = fresh.select("id", "item_id", "review_text", "text_hash", "vec", "last_seq", "_deleted")
-        write_batch_once(merge_into(prev, reuse.unionByName(fresh), ["id"]), target, batch_id)
+        append_batch(reuse.unionByName(fresh), target, batch_id)
     return run
 
 
@@ -117,7 +113,7 @@ def review_search(spark: SparkSession, root: str, queries: DataFrame | None = No
     """
     from tributary.plans.shop_tables import TOPIC_PREFIX, change_log
     from tributary.session import work_path
-    from tributary.streaming.merge import read_target
+    from tributary.streaming.change_sets import read_table
     from tributary.streaming.replay import landed_in_order, stream_of
 
     enc = encoder
@@ -128,7 +124,7 @@ def review_search(spark: SparkSession, root: str, queries: DataFrame | None = No
              .foreachBatch(_index_batch(f"{base}/index", enc))
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
         q.awaitTermination()
-    index = read_target(spark, f"{base}/index")
+    index = read_table(spark, f"{base}/index", ["id"])
     qs = queries if queries is not None else index.select(F.col("id").alias("query_id"),
                                                           F.col("review_text").alias("text"))
     qs = qs.select(F.col("query_id").alias("id"), "text")

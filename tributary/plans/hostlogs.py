@@ -153,7 +153,7 @@ def status_code_counts(spark: SparkSession, root: str, workdir: str | None = Non
     """Live count of access-log lines per response code (null for lines that do not match),
     kept in a table keyed by status code: the running aggregate emits changed counts each
     micro-batch and they are upserted into the keyed table."""
-    from tributary.streaming.merge import merge_batch, read_target
+    from tributary.streaming.change_sets import keep_table, read_table
     from tributary.streaming.replay import landed_in_order, stream_of
 
     base = workdir or work_path(spark, "status_code_counts")
@@ -167,11 +167,9 @@ def status_code_counts(spark: SparkSession, root: str, workdir: str | None = Non
     for _ in landed_in_order(raw, f"{base}/landing", "arrived_at", slices):
         lines = stream_of(spark, f"{base}/landing", raw.schema).select(
             value_text("msg_value").alias("line"))
-        q = (running_status_counts(lines).writeStream.outputMode("update")
-             .foreachBatch(merge_batch(f"{base}/table", ["status_code"], "_v", prepare, with_batch_id=True))
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-        q.awaitTermination()
-    return read_target(spark, f"{base}/table").select("status_code", "count")
+        keep_table(running_status_counts(lines), f"{base}/table", ["status_code"], prepare, f"{base}/checkpoint",
+                   seq="_v", mode="update").awaitTermination()
+    return read_table(spark, f"{base}/table", ["status_code"], "_v").select("status_code", "count")
 
 
 # DuckDB SQL that states the same results as the jobs above, kept as independent checks

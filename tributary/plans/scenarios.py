@@ -59,22 +59,21 @@ def click_events(messages: DataFrame) -> DataFrame:
         v["engagement"]["percent_viewed"].alias("percent")).filter(F.col("event_time").isNotNull())
 
 
+WINDOW_KEYS = ["window_start", "site_id", "user_id"]
+
+
 def start_clickstream_summary(messages: DataFrame, target: str, checkpoint: str,
-                              lateness: str = CLICK_LATENESS, once: bool = False):
+                              lateness: str = CLICK_LATENESS, interval: str | None = None):
     """Streaming form: hourly summaries of a stream of raw click messages, upserted into a
     table keyed by (window_start, site_id, user_id). The watermark bounds the aggregation state;
     update mode re-emits a window whenever a late click changes it."""
-    from tributary.streaming.merge import merge_batch
+    from tributary.streaming.change_sets import keep_table
     agg = summarize_clicks(click_events(messages).withWatermark("event_time", lateness))
 
     def prepare(b: DataFrame, batch_id: int) -> DataFrame:
         return b.withColumn("_v", F.lit(batch_id).cast("bigint")).withColumn("_deleted", F.lit(False))
 
-    w = (agg.writeStream.outputMode("update")
-         .foreachBatch(merge_batch(target, ["window_start", "site_id", "user_id"], "_v", prepare,
-                                   with_batch_id=True))
-         .option("checkpointLocation", checkpoint))
-    return (w.trigger(availableNow=True) if once else w).start()
+    return keep_table(agg, target, WINDOW_KEYS, prepare, checkpoint, interval, seq="_v", mode="update")
 
 
 def clickstream_summary(spark: SparkSession, root: str) -> DataFrame:

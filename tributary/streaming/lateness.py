@@ -4,41 +4,39 @@ Spark's watermark advances once per micro-batch and late rows of windows that ar
 state are aggregated anyway, so its drop counter does not say which messages were late. Here
 the watermark before each message is the largest event time of all earlier messages (in log
 order) minus the allowed delay; the largest event time seen so far is carried from batch to
-batch as state, and each batch adds its accepted and dropped counts per hour to a keyed table.
+batch as state, and each batch appends its accepted and dropped counts per hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.windows import running_max_before
-from tributary.streaming.merge import latest_version, write_batch_once
+from tributary.streaming.change_sets import append_batch, appended
+
+
+COUNTS = "hour timestamp, accepted bigint, dropped bigint"
 
 
 def late_counts_batch(base: str, order: str, ts: str, delay_seconds: int):
-    """``foreachBatch`` body keeping ``{base}/counts`` (hour, accepted, dropped) and
-    ``{base}/high`` (the largest event time so far)."""
+    """``foreachBatch`` body that appends the accepted and dropped messages of each hour to
+    ``{base}/counts`` and the largest event time of the batch to ``{base}/high``."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_high = latest_version(spark, f"{base}/high", batch_id)
-        carried = prev_high.first()["high"] if prev_high is not None else None
+        carried = appended(spark, f"{base}/high", "high timestamp", batch_id).agg(F.max("high")).first()[0]
         rows = running_max_before(batch.select(order, ts), order, ts, "_before")
-        if carried is not None:
-            rows = rows.withColumn("_before", F.greatest("_before", F.lit(carried)))
-        late = F.coalesce(F.col(ts) < F.col("_before") - F.expr(f"INTERVAL {delay_seconds} SECONDS"),
-                          F.lit(False))
+        before = F.greatest("_before", F.lit(carried).cast("timestamp"))
+        late = F.coalesce(F.col(ts) < before - F.expr(f"INTERVAL {delay_seconds} SECONDS"), F.lit(False))
         per_hour = (rows.filter(F.col(ts).isNotNull())
                     .groupBy(F.date_trunc("hour", ts).alias("hour"))
-                    .agg(F.count_if(~late).alias("a"), F.count_if(late).alias("d")))
-        prev = latest_version(spark, f"{base}/counts", batch_id)
-        if prev is None:
-            prev = spark.createDataFrame([], "hour timestamp, accepted bigint, dropped bigint")
-        total = (prev.join(per_hour, "hour", "full_outer")
-                 .select("hour", (F.coalesce("accepted", F.lit(0)) + F.coalesce("a", F.lit(0))).alias("accepted"),
-                         (F.coalesce("dropped", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("dropped")))
-        write_batch_once(total, f"{base}/counts", batch_id)
-        high = batch.agg(F.max(ts).alias("high")).select(
-            F.greatest("high", F.lit(carried).cast("timestamp")).alias("high"))
-        write_batch_once(high, f"{base}/high", batch_id)
+                    .agg(F.count_if(~late).alias("accepted"), F.count_if(late).alias("dropped")))
+        append_batch(per_hour, f"{base}/counts", batch_id)
+        append_batch(batch.agg(F.max(ts).alias("high")), f"{base}/high", batch_id)
     return run
+
+
+def late_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted and dropped messages per hour over all batches so far."""
+    counts = appended(spark, f"{base}/counts", COUNTS).dropDuplicates(["hour", "_batch"])
+    return counts.groupBy("hour").agg(F.sum("accepted").alias("accepted"), F.sum("dropped").alias("dropped"))
