@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators.windows import global_row_number
@@ -69,13 +69,18 @@ def distinct_changes(c: DataFrame) -> DataFrame:
         F.min_by(F.struct("change_offset", "raw"), F.col("change_offset")).alias("first"))
 
 
+def _listed(tables: Sequence[str]) -> Column:
+    """Whether ``table`` is listed; an empty list stands for all tables."""
+    return F.col("table").isin(*tables) if tables else F.lit(True)
+
+
 def completeness(summary: DataFrame, changes: DataFrame, tables: Sequence[str]) -> DataFrame:
     """``summary`` plus ``complete``, ``announced`` and ``received`` (listed-table changes)."""
     expected = (summary.select("tx_id", F.explode("data_collections").alias("dc"))
                 .select("tx_id", F.col("dc.data_collection").alias("data_collection"),
                         F.substring_index(F.col("dc.data_collection"), ".", -1).alias("table"),
                         F.col("dc.event_count").alias("expected"))
-                .filter(F.col("table").isin(*tables)))
+                .filter(_listed(tables)))
     received = changes.groupBy("tx_id", "table").agg(F.count(F.lit(1)).alias("received"))
     per_table = expected.join(received, ["tx_id", "table"], "left").withColumn(
         "received", F.coalesce("received", F.lit(0)))
@@ -92,7 +97,7 @@ def completeness(summary: DataFrame, changes: DataFrame, tables: Sequence[str])
 def assemble(summary: DataFrame, changes: DataFrame, tables: Sequence[str]) -> DataFrame:
     """One row per complete transaction with its distinct changes listed by table and ordinal."""
     state = completeness(summary, changes, tables).filter("complete")
-    listed = changes.filter(F.col("table").isin(*tables))
+    listed = changes.filter(_listed(tables))
     grouped = listed.groupBy("tx_id").agg(
         F.count(F.lit(1)).alias("change_count"),
         F.sort_array(F.collect_list(F.struct("table", "ordinal", F.col("first.change_offset")
