@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass
