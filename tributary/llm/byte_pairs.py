@@ -86,8 +86,11 @@ class PairTrie:
             else:
                 return True
 
-    def last_token(self, word: str, end: int, states: list[int], suffix: str = "") -> tuple[int, int]:
-        """The last token of ``word[:end]`` and where it starts, given the states before it."""
+    def last_token(self, word: str, end: int, path: list[tuple[int, int] | None], suffix: str = "") -> tuple[int, int]:
+        """The last token of ``word[:end]`` and where it starts.
+
+        ``path`` holds the states of shorter starts of the word; those missing are added when asked for.
+        """
         reach = self.reach.get(word[max(0, end - 3):end] + suffix, 2)
         for start in range(max(0, end - reach), end):
             token = self.tokens.get(word[start:end] + suffix)
@@ -95,7 +98,9 @@ class PairTrie:
                 continue
             if not start:
                 return token, 0
-            pair = states[start][0], token
+            if (state := path[start]) is None:
+                state = path[start] = self.last_token(word, start, path)
+            pair = state[0], token
             if (fits := self.stable.get(pair)) is None:
                 if len(self.stable) >= 1 << 18:
                     self.stable.clear()
@@ -104,25 +109,28 @@ class PairTrie:
                 return token, start
         raise ValueError(f"no token ends at {end} of {word[:99]!r}")
 
-    def encode(self, distinct: set[str]) -> dict[str, list[int]]:
-        """Token ids of each word, given in the vocabulary's own characters."""
-        out, path, before = {}, [(0, 0)], ""
+    def encode(self, distinct: set[str]) -> dict[str, bytes]:
+        """Serialized token ids of each word, given in the vocabulary's own characters."""
+        out, before = {}, ""
+        path: list[tuple[int, int] | None] = [None]
         for word in sorted(distinct):
             if (whole := self.tokens.get(word + self.end)) is not None:
-                out[word] = [whole]
+                out[word] = whole.to_bytes(4, "little")
                 continue
             shared, most = 0, min(len(path) - 1, len(word) - 1)
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del path[shared + 1:]
-            for end in range(shared + 1, len(word)):
-                path.append(self.last_token(word, end, path))
+            path[shared + 1:] = [None] * (len(word) - 1 - shared)
+            if len(word) > 200:  # too many states to ask for one through another
+                for end in range(1, len(word)):
+                    path[end] = path[end] or self.last_token(word, end, path)
             token, at = self.last_token(word, len(word), path, self.end)
             ids = [token]
             while at:
                 token, at = path[at]
                 ids.append(token)
-            out[word], before = ids[::-1], word
+            ids.reverse()
+            out[word], before = array("I", ids).tobytes(), word
         return out
 
 
@@ -134,6 +142,8 @@ class TrieEncoder(Encoder):
         spec = json.loads(definition)
         self.trie = PairTrie(spec["model"])
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
+        #: a space, which no word holds, sets their names apart from words
+        self.marked = {" " + name: i.to_bytes(4, "little") for name, i in self.special.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         kind = (spec.get("decoder") or {}).get("type")
         if kind not in (None, "ByteLevel"):
@@ -149,19 +159,21 @@ class TrieEncoder(Encoder):
 
     def _library(self, texts: list[str]) -> list[bytes]:
         normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        parts: list[list[str | int]] = []
+        parts: list[list[str]] = []
         for text in texts:
-            row: list[str | int] = []
+            if self.cuts == "drop" and text.isascii() and text.isalpha() and text.islower():
+                parts.append([text])  # cut and normalized as it is
+                continue
+            row: list[str] = []
             for piece in self.marks.split(text) if self.marks else [text]:
                 if piece in self.special:
-                    row.append(self.special[piece])
+                    row.append(" " + piece)
                 elif piece:
                     piece = normal.normalize_str(piece) if normal else piece
                     row += [word for word, _ in cut.pre_tokenize_str(piece)]
             parts.append(row)
-        ids = self.trie.encode({w for row in parts for w in row if isinstance(w, str)})
-        return [array("I", [i for w in row for i in (ids[w] if isinstance(w, str) else (w,))]).tobytes()
-                for row in parts]
+        ids = self.trie.encode({word for row in parts for word in row} - self.marked.keys()) | self.marked
+        return [ids[row[0]] if len(row) == 1 else b"".join([ids[word] for word in row]) for row in parts]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of serialized id arrays; tokens of models without a decoder are set apart by spaces."""

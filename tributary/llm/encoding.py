@@ -22,7 +22,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+#: what the words remembered by one worker may take, and about what an entry takes besides its text and ids
+CACHED_BYTES, ENTRY_BYTES = 80 << 20, 200
 #: two neighbouring white-space characters, which byte-level rules can join to one token
 SPACE_RUN = r"[\t-\r \x{85}\p{Z}]{2}|^[\t-\r \x{85}\p{Z}]|[\t-\r \x{85}\p{Z}]$|\x00"
 
@@ -58,13 +59,27 @@ class Encoder:
         self.lower = "Lowercase" in str(spec["normalizer"])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, distinct: list[str]) -> list[bytes]:
-        """Ids of each word; closing points and commas behind a letter are tokens of their own."""
+        """Ids of each word, from memory where it was met lately."""
+        known = self.known
+        out = list(map(known.get, distinct))
+        missing = [i for i, ids in enumerate(out) if ids is None]
+        new = [distinct[i] for i in missing]
+        for i, word, ids in zip(missing, new, self._encode_new(new)):
+            out[i] = known[word] = ids
+            self.held += len(word) + len(ids)
+        if self.held + ENTRY_BYTES * len(known) > CACHED_BYTES:  # what was met since the last change of guard stays at hand
+            self.older, self.known, self.held = known, {}, 0
+        return out
+
+    def _encode_new(self, distinct: list[str]) -> list[bytes]:
+        """Ids of words not met lately; closing points and commas behind a letter are tokens of their own."""
         cores, tails = [], []
         for w in distinct:
             core = w
@@ -84,11 +99,10 @@ class Encoder:
                     new.append(w)
                 else:
                     known[w] = ids
-        known.update(zip(new, self._library(new)))
-        out = [known[c] + known[t] if t else known[c] for c, t in zip(cores, tails)]
-        if len(known) > CACHED_WORDS:  # what was met since the last change of guard stays at hand
-            self.older, self.known = known, {}
-        return out
+        ids = self._library(new)
+        known.update(zip(new, ids))
+        self.held += sum(map(len, new)) + sum(map(len, ids))
+        return [known[c] + known[t] if t else known[c] for c, t in zip(cores, tails)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (one more entry than texts)."""
