@@ -93,11 +93,12 @@ def chunk_spans(text: Column, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERL
 
 
 def chunk_documents(df: DataFrame, id_col: str, text_col: str, size: int = CHUNK_SIZE,
-                    overlap: int = CHUNK_OVERLAP) -> DataFrame:
-    """One row per chunk: ``id_col``, ``chunk_index``, ``start``, ``end`` and ``chunk``."""
-    s = df.select(id_col, text_col, F.posexplode(chunk_spans(F.col(text_col), size, overlap))
+                    overlap: int = CHUNK_OVERLAP, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per chunk: ``id_col``, the columns to ``keep``, ``chunk_index``, ``start``, ``end`` and
+    ``chunk``. Null and empty texts have no chunks."""
+    s = df.select(id_col, *keep, text_col, F.posexplode(chunk_spans(F.col(text_col), size, overlap))
                   .alias("chunk_index", "span"))
-    return s.select(id_col, "chunk_index", F.col("span.start").alias("start"),
+    return s.select(id_col, *keep, "chunk_index", F.col("span.start").alias("start"),
                     F.col("span.end").alias("end"),
                     F.substring(text_col, F.col("span.start") + 1,
                                 F.col("span.end") - F.col("span.start")).alias("chunk"))

@@ -36,7 +36,7 @@ def book_embeddings(spark: SparkSession, root: str, encoder=None) -> DataFrame:
     d = read_table(spark, root, "documents").select(
         "doc_id", F.concat_ws("/", F.col("source"), F.col("doc_id").cast("string")).alias("link"),
         collapse_newlines(F.col("text")).alias("text"))
-    ch = chunk_documents(d, "doc_id", "text").join(d.select("doc_id", "link"), "doc_id")
+    ch = chunk_documents(d, "doc_id", "text", keep=["link"])
     ch = ch.select(
         "doc_id", "chunk_index", F.sha2("link", 256).alias("link_hash"),
         F.sha2(F.concat_ws("#", "link", F.col("chunk_index").cast("string")), 256).alias("chunk_id"),
