@@ -32,7 +32,7 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return df.select(F.col(id_col).alias("id"), v.alias("vec")).filter(ok)
 
 
-def _top_k(k: int):
+def _top_k(k: int, same_table: bool = True):
     def score(key, queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or corpus.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -43,7 +43,8 @@ def _top_k(k: int):
         s = q @ c.T
         qid = queries["id"].to_numpy()
         cid = corpus["id"].to_numpy()
-        s[qid[:, None] == cid[None, :]] = -np.inf  # a vector is not its own neighbour
+        if same_table:
+            s[qid[:, None] == cid[None, :]] = -np.inf  # a vector is not its own neighbour
         m = min(k, len(cid))
         ids = np.broadcast_to(cid, s.shape)
         order = np.lexsort((ids, -s), axis=1)[:, :m]   # score descending, then smaller id
@@ -63,10 +64,11 @@ def rank_top_k(cands: DataFrame, k: int) -> DataFrame:
 
 
 def exact_search(queries: DataFrame, corpus: DataFrame, k: int = 20,
-                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = BLOCK_ROWS, same_table: bool = True) -> DataFrame:
     """Top ``k`` corpus vectors by cosine for every query (both frames: ``id``, ``vec``).
-    Ties go to the smaller id; a query never matches its own id."""
-    return rank_top_k(_blocked(queries, corpus, _top_k(k), RESULT_DDL, block_rows), k)
+    Ties go to the smaller id. A query never matches its own id, unless ``same_table`` is false:
+    then equal ids on both sides mean nothing."""
+    return rank_top_k(_blocked(queries, corpus, _top_k(k, same_table), RESULT_DDL, block_rows), k)
 
 
 def _blocked(queries: DataFrame, corpus: DataFrame, scorer, ddl: str, block_rows: int) -> DataFrame:

@@ -107,13 +107,13 @@ def review_search(spark: SparkSession, root: str, queries: DataFrame | None = No
 
     A stream over the review change topic keeps one embedding per live review in an index
     table (see :func:`_index_batch`): only new or changed texts are embedded, deleted reviews
-    are removed. Queries (columns ``query_id``, ``text``) are embedded with the same encoder and
-    searched exactly by cosine. Without ``queries`` every indexed review's text is used as a
-    query against the other reviews.
+    are removed. Queries (columns ``query_id``, ``text``; by default the table ``search_queries``)
+    are embedded with the same encoder and searched exactly by cosine. Queries without any word
+    have no answer.
     """
     from tributary.plans.shop_tables import TOPIC_PREFIX, change_log
     from tributary.session import work_path
-    from tributary.streaming.change_sets import read_table
+    from tributary.streaming.change_sets import read_table as read_index
     from tributary.streaming.replay import landed_in_order, stream_of
 
     enc = encoder
@@ -124,13 +124,14 @@ def review_search(spark: SparkSession, root: str, queries: DataFrame | None = No
              .foreachBatch(_index_batch(f"{base}/index", enc))
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
         q.awaitTermination()
-    index = read_table(spark, f"{base}/index", ["id"])
-    qs = queries if queries is not None else index.select(F.col("id").alias("query_id"),
-                                                          F.col("review_text").alias("text"))
-    qs = qs.select(F.col("query_id").alias("id"), "text")
+    index = read_index(spark, f"{base}/index", ["id"])
+    if queries is None:
+        queries = read_table(spark, root, "search_queries").withColumnRenamed("query_text", "text")
+    qs = queries.select(F.col("query_id").alias("id"), "text")
     qv = (hashed_embedding(qs, "text", "vec") if enc is None
           else qs.withColumn("vec", embed(F.col("text"), enc))).select("id", "vec")
-    hits = exact_search(usable_vectors(qv, "id", "vec"), usable_vectors(index, "id", "vec"), k)
+    hits = exact_search(usable_vectors(qv, "id", "vec"), usable_vectors(index, "id", "vec"), k,
+                        same_table=False)
     return hits.join(index.select(F.col("id").alias("vec_id"), "item_id", "review_text"), "vec_id") \
         .select("query_id", "rank", F.col("vec_id").alias("review_id"), "score", "item_id",
                 "review_text")
