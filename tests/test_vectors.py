@@ -58,3 +58,15 @@ def test_approx_search_takes_its_candidates_from_the_whole_corpus(spark):
     df, ids, _ = frame(spark, np.random.default_rng(5), 200, 8)
     got = approx_search(df, df, k=50, candidates=20, block_rows=30).groupBy("query_id").count().collect()
     assert {r["query_id"] for r in got} == set(ids) and {r["count"] for r in got} <= {19, 20}
+
+
+def test_vectors_are_copied_once_per_row_or_column_of_a_fixed_grid(spark, monkeypatch):
+    """Four times the vectors in four times the blocks do not raise the number of copies of each."""
+    cells = []
+    dealt = type(spark.range(1)).repartitionById
+    monkeypatch.setattr(type(spark.range(1)), "repartitionById",
+                        lambda df, n, by: cells.append(df.count()) or dealt(df, n, by))
+    for n in (1000, 4000):
+        df, _, _ = frame(spark, np.random.default_rng(6), n, 4)
+        exact_search(df, df, k=2, block_rows=10)
+    assert cells[1] <= 5 * cells[0]

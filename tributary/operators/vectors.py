@@ -1,27 +1,36 @@
 """Nearest-vector search by cosine similarity: exact and approximate (quantized index).
 
 Exact search compares every query with every candidate, which is inherent to exact k-nearest
-neighbours. It is done block against block: vectors are split into blocks of bounded size,
-each corpus block is paired with each query block through a keyed co-group, and one task
-scores a block pair with one matrix product and keeps only the top k per query. Only the
-top-k rows per block pair leave a task; no pair rows are ever materialized in Spark.
+neighbours. Unit vectors are packed into blocks, and the comparisons are laid out as a grid with
+about one cell per task. A cell holds its queries and streams its corpus blocks past them, so
+vectors are copied once per row or column of the grid, however many there are. Most pairs are
+only looked at in single precision; those that may be among the best are scored in double
+precision, and only the best ones of each query leave a cell.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyspark
+from pyspark.errors import PySparkAttributeError
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary._udf import ship_by_value
+from tributary.session import work_path
 
 ship_by_value(__name__)
 
-RESULT_DDL = "query_id bigint, vec_id bigint, score double"
-BLOCK_ROWS = 2048
+FOUND_DDL = "query_id bigint, vec_id bigint, score double, likeness double"
+BLOCK_ROWS = 1024
+#: a column holds so many blocks at least: every cell takes a while to learn which products are high
+COLUMN_BLOCKS = 16
+#: bytes that the queries of one cell and their best candidates may take
+CELL_BYTES = 1 << 28
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -32,30 +41,6 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     return df.select(F.col(id_col).alias("id"), v.alias("vec")).filter(ok)
 
 
-def _top_k(k: int, same_table: bool = True):
-    def score(key, queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or corpus.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        q = np.stack(queries["vec"].to_numpy()).astype(np.float64)
-        c = np.stack(corpus["vec"].to_numpy()).astype(np.float64)
-        q = q / np.linalg.norm(q, axis=1, keepdims=True)
-        c = c / np.linalg.norm(c, axis=1, keepdims=True)
-        s = q @ c.T
-        qid = queries["id"].to_numpy()
-        cid = corpus["id"].to_numpy()
-        if same_table:
-            s[qid[:, None] == cid[None, :]] = -np.inf  # a vector is not its own neighbour
-        m = min(k, len(cid))
-        ids = np.broadcast_to(cid, s.shape)
-        order = np.lexsort((ids, -s), axis=1)[:, :m]   # score descending, then smaller id
-        rows = np.arange(len(qid))[:, None]
-        top_s, top_id = s[rows, order], ids[rows, order]
-        keep = np.isfinite(top_s)
-        return pd.DataFrame({"query_id": np.repeat(qid, keep.sum(axis=1)).astype("int64"),
-                             "vec_id": top_id[keep].astype("int64"), "score": top_s[keep]})
-    return score
-
-
 def rank_top_k(cands: DataFrame, k: int) -> DataFrame:
     """Final top k per query from per-block candidates (at most k per block per query)."""
     w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("vec_id"))
@@ -68,48 +53,7 @@ def exact_search(queries: DataFrame, corpus: DataFrame, k: int = 20,
     """Top ``k`` corpus vectors by cosine for every query (both frames: ``id``, ``vec``).
     Ties go to the smaller id. A query never matches its own id, unless ``same_table`` is false:
     then equal ids on both sides mean nothing."""
-    return rank_top_k(_blocked(queries, corpus, _top_k(k, same_table), RESULT_DDL, block_rows), k)
-
-
-def _blocked(queries: DataFrame, corpus: DataFrame, scorer, ddl: str, block_rows: int) -> DataFrame:
-    nq = queries.count()
-    nc = corpus.count()
-    qb = max(1, math.ceil(nq / block_rows))
-    cb = max(1, math.ceil(nc / block_rows))
-    q = queries.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb)))
-    c = corpus.withColumn("cb", F.pmod(F.xxhash64("id"), F.lit(cb)))
-    # every query block meets every corpus block: replicate each side across the other's blocks
-    q = q.withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(cb - 1)).cast("array<bigint>")))
-    c = c.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)).cast("array<bigint>")))
-    return q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(scorer, ddl)
-
-
-def _quantize(x: np.ndarray) -> np.ndarray:
-    """Unit vectors to int8 codes (one scale for all components, 127 = 1.0)."""
-    return np.clip(np.rint(x * 127.0), -127, 127).astype(np.int8)
-
-
-def _candidates(candidates: int):
-    def score(key, queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or corpus.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "likeness": []})
-        q = np.stack(queries["vec"].to_numpy()).astype(np.float64)
-        c = np.stack(corpus["vec"].to_numpy()).astype(np.float64)
-        q = q / np.linalg.norm(q, axis=1, keepdims=True)
-        c = c / np.linalg.norm(c, axis=1, keepdims=True)
-        qid = queries["id"].to_numpy()
-        cid = corpus["id"].to_numpy()
-        approx = _quantize(q).astype(np.int32) @ _quantize(c).astype(np.int32).T
-        approx[qid[:, None] == cid[None, :]] = np.iinfo(np.int32).min
-        m = min(candidates, len(cid))
-        pick = np.argpartition(-approx, m - 1, axis=1)[:, :m]          # candidates per query
-        exact = np.einsum("qd,qmd->qm", q, c[pick])                    # exact cosines of those
-        exact[qid[:, None] == cid[pick]] = -np.inf                     # never the query itself
-        keep = np.isfinite(exact)
-        return pd.DataFrame({"query_id": np.repeat(qid, keep.sum(axis=1)).astype("int64"),
-                             "vec_id": cid[pick][keep].astype("int64"), "score": exact[keep],
-                             "likeness": np.take_along_axis(approx, pick, axis=1)[keep]})
-    return score
+    return rank_top_k(_best_matches(queries, corpus, k, block_rows, same_table), k)
 
 
 def approx_search(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates: int = 100,
@@ -117,18 +61,154 @@ def approx_search(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates
     """Top ``k`` by cosine among ``candidates`` corpus vectors per query,
     chosen by a quantized index over the whole corpus.
 
-    The index holds each unit vector as int8 codes (8x smaller than doubles). A query scans the
-    codes with integer dot products, keeps the ``candidates`` best, and only those are scored
-    exactly; returned scores are exact cosines of the returned pairs. Candidate choice is
-    approximate only through quantization, which keeps recall high even for vectors without
-    cluster structure, where partition-based indexes degrade.
+    The index holds each unit vector as 8-bit codes. A query scans the codes with dot products,
+    keeps the ``candidates`` best, and only those are ranked by their exact cosines. Candidate
+    choice is approximate only through quantization, which keeps recall high even for vectors
+    without cluster structure, where partition-based indexes degrade.
     """
-    found = _blocked(queries, corpus, _candidates(candidates), RESULT_DDL + ", likeness int", block_rows)
+    found = _best_matches(queries, corpus, candidates, block_rows, quantized=True)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("likeness"), "vec_id")
     chosen = found.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= candidates)
     return rank_top_k(chosen, k)
 
 
+def _tasks(spark: SparkSession) -> int:
+    """As many tasks as keep the cluster busy: their number follows the cores, not the vectors."""
+    try:
+        return 4 * spark.sparkContext.defaultParallelism
+    except PySparkAttributeError:  # a remote session does not tell
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _codes(unit: np.ndarray) -> np.ndarray:
+    """Unit vectors as whole numbers from -127 to 127, in the type that multiplies fastest."""
+    return np.clip(np.rint(unit * 127.0), -127, 127).astype(np.float32)
+
+
+def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
+    """Vectors scaled to length 1, up to ``rows`` in a block: (number, n, width, ids, vectors)."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = pyspark.TaskContext.get().partitionId()
+        for batch in batches:
+            if not len(batch):
+                continue
+            widths = np.unique(batch["vec"].value_lengths().to_numpy())
+            if len(widths) > 1:
+                raise ValueError(f"vectors of different lengths: {widths.tolist()}")
+            ids = batch["id"].to_numpy(zero_copy_only=False)
+            x = batch["vec"].flatten().to_numpy().reshape(len(ids), -1)
+            x = x / np.linalg.norm(x, axis=1, keepdims=True)
+            there = np.isfinite(x).all(axis=1)
+            ids, x = ids[there], x[there]
+            for at in range(0, len(ids), rows):
+                part = ids[at:at + rows]
+                yield pa.record_batch({
+                    "number": pa.array([number], pa.int64()), "n": pa.array([len(part)], pa.int64()),
+                    "width": pa.array([x.shape[1]], pa.int64()), "ids": pa.array([part.tobytes()], pa.binary()),
+                    "vectors": pa.array([x[at:at + rows].tobytes()], pa.binary())})
+                number += 1
+
+    ddl = "number long, n long, width long, ids binary, vectors binary"
+    path = work_path(vectors.sparkSession, "vectors", name)
+    vectors.where("id is not null").select(F.col("id").cast("long"), "vec").mapInArrow(pack, ddl).write.parquet(path)
+    return vectors.sparkSession.read.schema(ddl).parquet(path)
+
+
+class _Best:
+    """The ``keep`` best corpus vectors met so far for each query of a block."""
+
+    def __init__(self, ids: np.ndarray, unit: np.ndarray, keep: int, same_table: bool, quantized: bool):
+        self.ids, self.unit, self.keep, self.same_table, self.quantized = ids, unit, keep, same_table, quantized
+        self.scan = _codes(unit) if quantized else unit.astype(np.float32)
+        # products of codes are whole numbers; others are off by rounding in single precision
+        self.margin = 0.0 if quantized else (unit.shape[1] + 8) * 2.0 ** -24
+        self.least = np.full(len(ids), -np.inf, np.float32)  # what a product must reach to be looked at
+        self.held: list[tuple[np.ndarray, ...]] = []
+        self.n_held = 0
+
+    def meet(self, ids: np.ndarray, unit: np.ndarray, scan: np.ndarray) -> None:
+        products = self.scan @ scan.T
+        if len(ids) > self.keep and np.isneginf(self.least).any():
+            if self.same_table:
+                products[self.ids[:, None] == ids[None, :]] = -np.inf
+            at = len(ids) - self.keep
+            self.least = np.maximum(self.least, np.partition(products, at, axis=1)[:, at] - np.float32(2 * self.margin))
+        row, col = np.divmod(np.flatnonzero(products >= self.least[:, None]), len(ids))
+        if self.same_table:  # a vector is not its own neighbour
+            other = self.ids[row] != ids[col]
+            row, col = row[other], col[other]
+        step = max(1, (1 << 20) // unit.shape[1])
+        for at in range(0, len(row), step):
+            q, c = row[at:at + step], col[at:at + step]
+            score = np.einsum("ij,ij->i", self.unit[q], unit[c])
+            self.held.append((q.astype(np.int32), ids[c], score, products[q, c].astype(np.float64) if self.quantized else score))
+            self.n_held += len(q)
+            if self.n_held > 3 * self.keep * len(self.ids):
+                self.settle()
+
+    def settle(self) -> None:
+        """Drop what is no longer among the best."""
+        if not self.held:
+            return
+        row, ids, score, likeness = (np.concatenate(x) for x in zip(*self.held))
+        order = np.lexsort((ids, -likeness, row))
+        place = np.arange(len(row)) - np.searchsorted(row[order], np.arange(len(self.ids)))[row[order]]
+        last = order[place == self.keep - 1]
+        self.least[row[last]] = likeness[last] - self.margin
+        order = order[place < self.keep]
+        self.held, self.n_held = [(row[order], ids[order], score[order], likeness[order])], len(order)
+
+    def found(self) -> pa.RecordBatch:
+        self.settle()
+        row, ids, score, likeness = self.held[0] if self.held else (np.zeros(0, np.int64), *[np.zeros(0)] * 3)
+        return pa.record_batch({"query_id": self.ids[row], "vec_id": ids.astype(np.int64), "score": score, "likeness": likeness})
+
+
+def _best_matches(queries: DataFrame, corpus: DataFrame, keep: int, block_rows: int, same_table: bool = True,
+                  quantized: bool = False) -> DataFrame:
+    """At least the ``keep`` best corpus vectors of every query, by cosine or by the product of codes."""
+    # of equal vectors, only those with the smallest ids can be among the best
+    copies = Window.partitionBy(F.xxhash64("vec"), "vec").orderBy("id")
+    corpus = corpus.select("id", "vec", F.dense_rank().over(copies).alias("copy")).where(F.col("copy") <= keep + 1)
+    asked, stored = _blocks(queries, block_rows, "queries"), _blocks(corpus, block_rows, "corpus")
+    size = [F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.max("width"), F.lit(1))]
+    (nq, query_blocks, width), (nc, corpus_blocks, _) = asked.agg(*size).first(), stored.agg(*size).first()
+
+    # a query is copied once per column and brings results in each, a corpus vector once per row
+    tasks = _tasks(queries.sparkSession)
+    even = math.sqrt(tasks * nq * (8 * width + 100 * keep) / max(1, nc * 8 * width))
+    rows = max(1, min(round(even), tasks, query_blocks), math.ceil(nq * (12 * width + 96 * keep) / CELL_BYTES))
+    columns = max(1, min(tasks // rows, corpus_blocks // COLUMN_BLOCKS))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, best = None, []
+        for batch in batches:
+            for i in range(len(batch)):
+                here, stored_block, width = (batch[c][i].as_py() for c in ("cell", "stored", "width"))
+                if here != cell:
+                    yield from (b.found() for b in best)
+                    cell, best = here, []
+                ids = np.frombuffer(batch["ids"][i].as_buffer(), np.int64)
+                unit = np.frombuffer(batch["vectors"][i].as_buffer()).reshape(len(ids), width)
+                if not stored_block:
+                    best.append(_Best(ids.copy(), unit.copy(), keep, same_table, quantized))
+                elif best:
+                    scan = _codes(unit) if quantized else unit.astype(np.float32)
+                    for b in best:
+                        b.meet(ids, unit, scan)
+        yield from (b.found() for b in best)
+
+    def laid(blocks: DataFrame, is_stored: bool) -> DataFrame:
+        row, column = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if copied else F.pmod("number", F.lit(n))
+                       for n, copied in ((rows, is_stored), (columns, not is_stored)))
+        return blocks.select("*", row.alias("row"), column.alias("column")).select(
+            (F.col("row") * columns + F.col("column")).cast("int").alias("cell"), F.lit(is_stored).alias("stored"),
+            "width", "ids", "vectors")
+
+    cells = laid(asked, False).unionByName(laid(stored, True)).repartitionById(rows * columns, F.col("cell"))
+    return cells.sortWithinPartitions("cell", "stored").mapInArrow(search, FOUND_DDL)
+
+
 def ivf_search(queries: DataFrame, corpus: DataFrame, k: int = 20, candidates: int = 100,
                cluster_size: int = 50, seed: int = 7) -> DataFrame:
     """Top ``k`` by cosine among about ``candidates`` vectors per query, chosen by an inverted
