@@ -70,3 +70,13 @@ def test_vectors_are_copied_once_per_row_or_column_of_a_fixed_grid(spark, monkey
         df, _, _ = frame(spark, np.random.default_rng(6), n, 4)
         exact_search(df, df, k=2, block_rows=10)
     assert cells[1] <= 5 * cells[0]
+
+
+def test_large_groups_of_equal_vectors_give_the_smallest_ids(spark):
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(300)] + [(300, [3.0, 2.0, 1.0])]
+    df = usable_vectors(spark.createDataFrame(rows, "id long, vec array<double>"), "id", "vec")
+    for search in (exact_search, approx_search):
+        found = {}
+        for r in search(df, df, k=3, block_rows=50).orderBy("query_id", "rank").collect():
+            found.setdefault(r["query_id"], []).append(r["vec_id"])
+        assert found == {i: [x for x in range(4) if x != i][:3] for i in range(301)}
