@@ -8,6 +8,8 @@ import pytest
 
 from helpers import norm, rows_of
 from tributary.plans import scenarios
+from tributary.streaming.click_windows import JUDGED, summarize_judged
+from tributary.streaming.replay import stream_of
 
 HOUR, DELAY, LATE = dt.timedelta(hours=1), dt.timedelta(seconds=30), dt.timedelta(minutes=30)
 
@@ -54,3 +56,15 @@ def test_late_clicks_make_the_stream_tell_a_window_again(spark, tmp_path):
     assert [(r.window_start.hour, r.pages_visited, r.total_seconds_on_site, r.late_pages) for r in told.collect()] == [
         (10, 1, 10, 0), (10, 2, 22, 1), (11, 1, 11, 0), (12, 1, 13, 0)]
     assert scenarios.dropped_clicks(spark, f"{tmp_path}/work") == 1
+
+
+def test_users_of_one_window_share_a_few_states(spark, tmp_path):
+    """Clicks of 500 users in one hour, made up for this test."""
+    hour = dt.datetime(2026, 3, 2, 10)
+    spark.createDataFrame([(n, hour, "s", f"u{n}", 1, None, hour, "on time", hour, 0) for n in range(500)], JUDGED) \
+        .write.parquet(f"{tmp_path}/clicks")
+    query = (summarize_judged(stream_of(spark, f"{tmp_path}/clicks", JUDGED), 30, 1800).writeStream.format("parquet")
+             .option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    states = [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if "dedupe" not in o["operatorName"].lower()]
+    assert 0 < max(states) <= 32

@@ -2,13 +2,15 @@
 
 Two queries run one after the other. The first tells for every click whether it is on time, late or too
 late, against the greatest event time of all clicks before it, so the answer does not hang on how
-the stream is cut into batches. The second keeps one state per window, site and user with two
-timers: at the window's end its row is emitted, and once late clicks are no longer taken the state goes.
+the stream is cut into batches. The second keeps the totals of a window's sites and users with two
+timers: at the window's end their rows are emitted, and once late clicks are no longer taken the state
+goes. All users of a window have the same timers, so they share a few states instead of having one each.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,6 +21,8 @@ from tributary.operators.windows import running_max_before
 ship_by_value(__name__)
 
 HOUR_MS = 3_600_000
+#: states in which the sites and users of one window are kept
+SHARES = 32
 SUMMARY = ("start bigint, site_id string, user_id string, pages_visited bigint, total_seconds_on_site bigint, "
            "avg_percent_viewed double, late_pages bigint")
 JUDGED = ("msg_offset bigint, event_time timestamp, site_id string, user_id string, seconds bigint, percent double, "
@@ -54,31 +58,48 @@ def judge_clicks(folder: str, delay_seconds: int, late_seconds: int):
     return run
 
 
-def _keep_window(late_seconds: int):
+def _added(totals: pd.DataFrame | None, rows: pd.DataFrame) -> pd.DataFrame:
+    """Totals per site and user with the clicks in ``rows`` added."""
+    new = pd.DataFrame({
+        "site_id": rows["site_id"], "user_id": rows["user_id"], "pages": 1,
+        "seconds": rows["seconds"].fillna(0).astype("int64"), "timed": rows["seconds"].notna().astype("int64"),
+        "percents": rows["percent"].fillna(0.0).astype("float64"), "viewed": rows["percent"].notna().astype("int64"),
+        "late": (rows["kind"] == "late").astype("int64"), "told": 0})
+    both = new if totals is None else pd.concat([totals, new], ignore_index=True)
+    return both.groupby(["site_id", "user_id"], dropna=False, sort=False, as_index=False).sum()
+
+
+def _keep_windows(late_seconds: int):
     def update(key, batches, state: GroupState):
-        start, site, user = key
+        start = key[0]
         if pd.isna(start):  # the row that ends a stream belongs to no window
             return
         end = int(start) + HOUR_MS
         forget = end + late_seconds * 1000
-        pages, seconds, timed, percents, viewed, late, told = state.get if state.exists else (0, 0, 0, 0.0, 0, 0, 0)
+        totals = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else None
         for rows in batches:
-            pages += len(rows)
-            seconds += int(rows["seconds"].sum())
-            timed += int(rows["seconds"].count())
-            percents += float(rows["percent"].sum())
-            viewed += int(rows["percent"].count())
-            late += int((rows["kind"] == "late").sum())
+            if len(rows):
+                totals = _added(totals, rows)
+        if totals is None:
+            return
         now = state.getCurrentWatermarkMs()
-        if now >= end and pages > told:
-            told = pages
-            yield pd.DataFrame({"start": [int(start)], "site_id": [site], "user_id": [user], "pages_visited": [pages],
-                                "total_seconds_on_site": pd.array([seconds if timed else None], "Int64"),
-                                "avg_percent_viewed": [percents / viewed if viewed else None], "late_pages": [late]})
+        news = totals[totals["pages"] > totals["told"]]
+        if now >= end and len(news):
+            totals["told"] = totals["pages"]
+            yield pd.DataFrame({"start": int(start), "site_id": news["site_id"], "user_id": news["user_id"],
+                                "pages_visited": news["pages"],
+                                "total_seconds_on_site": news["seconds"].astype("Int64").where(news["timed"] > 0),
+                                "avg_percent_viewed": news["percents"] / news["viewed"].where(news["viewed"] > 0),
+                                "late_pages": news["late"]})
         if now >= forget:
-            state.remove()
+            if state.exists:
+                state.remove()
         else:
-            state.update((pages, seconds, timed, percents, viewed, late, told))
+            table = pa.Table.from_pandas(totals, preserve_index=False)
+            held = pa.BufferOutputStream()
+            with pa.ipc.new_stream(held, table.schema) as out:
+                out.write_table(table)
+            state.update((held.getvalue().to_pybytes(),))
             state.setTimeoutTimestamp(end if now < end else forget)
     return update
 
@@ -87,10 +108,10 @@ def summarize_judged(judged: DataFrame, delay_seconds: int, late_seconds: int) -
     """The stream of summaries from a stream of judged clicks. The row of a window with the most pages is its latest."""
     taken = (judged.withWatermark("high", f"{delay_seconds} seconds").dropDuplicatesWithinWatermark(["msg_offset"])
              .where("kind <> 'dropped'"))
-    keyed = taken.select(F.unix_millis("window_start").alias("start"), "site_id", "user_id", "seconds", "percent", "kind", "high")
-    out = keyed.groupBy("start", "site_id", "user_id").applyInPandasWithState(
-        _keep_window(late_seconds), SUMMARY, "pages long, seconds long, timed long, percents double, viewed long, late long, told long",
-        "append", GroupStateTimeout.EventTimeTimeout)
+    keyed = taken.select(F.unix_millis("window_start").alias("start"), F.pmod(F.xxhash64("site_id", "user_id"), F.lit(SHARES)).alias("share"),
+                         "site_id", "user_id", "seconds", "percent", "kind", "high")
+    out = keyed.groupBy("start", "share").applyInPandasWithState(
+        _keep_windows(late_seconds), SUMMARY, "totals binary", "append", GroupStateTimeout.EventTimeTimeout)
     start = F.timestamp_millis("start")
     return out.select(start.alias("window_start"), (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                       *[c for c in out.columns if c != "start"])
