@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tributary.llm import mixing, packing, quality, token_counts, token_files, toxicity, warc
+from tributary.llm import encoding, mixing, packing, quality, token_counts, token_files, toxicity, warc
 from tributary.llm.encoding import Encoder
 from tributary.llm.storage import new_folder
 
@@ -42,6 +42,34 @@ def test_ids_equal_those_of_whole_texts(name):
         assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together_and_only_once(name, monkeypatch):
+    asked = []
+    library = Encoder._library
+    monkeypatch.setattr(Encoder, "_library", lambda self, texts: asked.extend(texts) or library(self, texts))
+    rng = random.Random(4)
+    text = pa.array([" ".join("".join(rng.choices("aeinrst", k=9)) for _ in range(5000))])
+    encoder = Encoder(read(name).decode())
+    first = encoder.encode(text)[0]
+    assert len(asked) < 100
+    asked.clear()
+    assert encoder.encode(text)[0].tolist() == first.tolist() and not asked
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_stay_right_when_words_are_forgotten(name, monkeypatch):
+    monkeypatch.setattr(encoding, "KNOWN_WORDS", 60)
+    encoder, library = Encoder(read(name).decode()), Tokenizer.from_str(read(name).decode())
+    parts = ["The", "the,", "é.", "×.", "<S>", "end...", "10", "0", "a.b.", "ÅB,", "x" * 99, *noise(5, 200)]
+    rng = random.Random(6)
+    for _ in range(60):
+        texts = [" ".join(rng.choices(parts, k=12)) for _ in range(5)]
+        ids, at = encoder.encode(pa.array(texts))
+        for text, a, b in zip(texts, at[:-1], at[1:]):
+            assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+        assert len(encoder.known) < 200
+
+
 def test_counts_equal_the_library():
     texts = [t or "" for t in ODD] + noise(2, 3000)
     model = read("piece_bpe_32k.model")

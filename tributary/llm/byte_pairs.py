@@ -157,16 +157,8 @@ class TrieEncoder(Encoder):
         self.pool = np.frombuffer(b"".join(pieces), np.uint8)
         self.at = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
 
-    def _encode_words(self, distinct: list[str]) -> list[bytes]:
-        """Ids of each word, from memory where it was met lately."""
-        known = self.known
-        out = list(map(known.get, distinct))
-        missing = [i for i, ids in enumerate(out) if ids is None]
-        new = [distinct[i] for i in missing]
-        for i, word, ids in zip(missing, new, super()._encode_words(new)):
-            out[i] = known[word] = ids
-            self.held += len(word) + len(ids)
-        return out
+    def _new_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return joined(self._library(new))
 
     def _library(self, texts: list[str]) -> list[bytes]:
         normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
