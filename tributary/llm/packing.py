@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.llm import words
-from tributary.llm.encoding import encoder
+from tributary.llm.encoding import SLICE_BYTES, encoder
 from tributary.llm.storage import written
 
 
@@ -38,7 +38,7 @@ def encoded_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int,
         task, seen = pyspark.TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for first, texts in words.slices(batch["text"]):
+            for first, texts in words.slices(batch["text"], SLICE_BYTES):
                 ids, at = encoder(definition).encode(texts)
                 owner, piece, data = [], [], []
                 for i, (a, b) in enumerate(zip(at[:-1], at[1:])):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm import words
-from tributary.llm.encoding import encoder
+from tributary.llm.encoding import SLICE_BYTES, encoder
 from tributary.llm.storage import file_system, read_ranges
 
 MAGIC = b"TOKENIDS1"
@@ -80,7 +80,7 @@ def write_token_ids(docs: DataFrame, store: str, definition: str, end_id: int,
         file = f"{store}/shards/{shard:06d}-{uuid.uuid4().hex}.ids"
         codec, end, out, offset, before = None, np.array([end_id], f"<u{width}"), None, 0, 0
         for batch in batches:
-            for first, texts in words.slices(batch["text"]):
+            for first, texts in words.slices(batch["text"], SLICE_BYTES):
                 if out is None:
                     codec = _codec(zstandard.ZstdCompressor, dictionary)
                     fs, path = file_system(file)
