@@ -70,6 +70,13 @@ def test_ids_stay_right_when_words_are_forgotten(name, monkeypatch):
         assert len(encoder.known) < 200
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_without_words_have_no_ids(name):
+    for texts in ([""], ["", ""], []):
+        ids, at = Encoder(read(name).decode()).encode(pa.array(texts, pa.string()))
+        assert not len(ids) and at.tolist() == [0] * (len(texts) + 1)
+
+
 def test_counts_equal_the_library():
     texts = [t or "" for t in ODD] + noise(2, 3000)
     model = read("piece_bpe_32k.model")
