@@ -65,6 +65,18 @@ def test_very_short_texts_are_linked(spark, percent):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == brute_components(rows, percent)
 
 
+def test_a_shared_passage_does_not_pair_all_its_documents(spark, monkeypatch):
+    """Made-up texts that have 60 percent of their words in common and are not similar."""
+    passage = " ".join(f"p{i}" for i in range(90))
+    rows = [(i, " ".join(f"d{i}w{k}" for k in range(60)) + " " + passage) for i in range(80)]
+    rows += [(80, rows[3][1] + " end"), (81, rows[7][1] + " end")]
+    compared, possible = [], jaccard.possible
+    monkeypatch.setattr(jaccard, "possible", lambda pairs, *a: compared.append(pairs.count()) or possible(pairs, *a))
+    got = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == brute_components(rows)
+    assert max(compared) <= 5 * len(rows)  # all pairs would be 3,321
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.similar_documents(docs).collect() == []

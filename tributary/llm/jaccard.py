@@ -9,8 +9,8 @@ leave out those that most documents share (the cost-based part), so passages tha
 documents bring few candidates. Every candidate pair is verified on the whole texts.
 
 Equal sets count as one. A group of many near copies is first compared with one member in each
-signature. What is then still in different components is compared by groups around such members,
-and pair by pair only where the groups' distance leaves it open.
+signature. Sets that then still share signatures with other components are paired by their rarest
+n-grams, so a passage in many documents pairs only those that consist of little else.
 """
 
 from __future__ import annotations
@@ -164,12 +164,7 @@ def index_sets(docs: DataFrame, percent: int, n: int) -> DataFrame:
 
 
 def possible(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs (a, b) whose counts in cells alone differ too much.
-
-    Pairs may bring ``size``, to stand for the sum of both sizes, and ``slack``: sets that differ
-    from a and b by so many n-grams together must then stay possible. Adds ``apart``, a lower bound
-    of the difference of a and b.
-    """
+    """Drop pairs (a, b) whose counts in cells alone differ too much."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 4_096):
@@ -177,24 +172,18 @@ def possible(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
                 a, b = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
                         for c in ("cells_a", "cells_b"))
                 apart = np.abs(a - b).sum(axis=1, dtype=np.int64)
-                size, slack = (part[c].to_numpy(zero_copy_only=False) for c in ("size", "slack"))
-                keep = (apart - slack) * (100 + percent) <= (100 - percent) * size
-                yield pa.record_batch([part["a"], part["b"], pa.array(apart)], ["a", "b", "apart"]).filter(pa.array(keep))
+                keep = apart * (100 + percent) <= (100 - percent) * part["size"].to_numpy(zero_copy_only=False)
+                yield pa.record_batch([part["a"], part["b"]], ["a", "b"]).filter(pa.array(keep))
 
     side = lambda x: cells.select(F.col("set").alias(x), F.col("size").alias(f"size_{x}"),
                                   F.col("cells").alias(f"cells_{x}"))
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b")
-    if "slack" not in pairs.columns:
-        pairs = pairs.withColumns({"size": F.col("size_a") + F.col("size_b"), "slack": F.lit(0)})
-    return pairs.select(
-        "a", "b", "size", "slack", "cells_a", "cells_b").mapInArrow(compare, "a long, b long, apart long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", (F.col("size_a") + F.col("size_b")).alias("size"), "cells_a", "cells_b").mapInArrow(
+        compare, "a long, b long")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFrame:
-    """Those pairs (a, b) of sets whose n-grams have at least ``percent`` of their union in common.
-
-    Adds ``apart``, the number of n-grams that only one of the two has.
-    """
+    """Those pairs (a, b) of sets whose n-grams have at least ``percent`` of their union in common."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, left in words.slices(batch["text_a"]):
@@ -205,42 +194,57 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFr
                     both, _ = distinct(np.concatenate([of_a, of_b]), np.concatenate([a, b]))
                     union = np.bincount(both, minlength=len(right))
                     total = np.bincount(of_a, minlength=len(right)) + np.bincount(of_b, minlength=len(right))
-                    yield pa.record_batch([part["a"], part["b"], pa.array(2 * union - total)], ["a", "b", "apart"]) \
-                        .filter(pa.array(100 * (total - union) >= percent * union))
+                    yield pa.record_batch([part["a"], part["b"]], ["a", "b"]).filter(
+                        pa.array(100 * (total - union) >= percent * union))
 
     side = lambda x: texts.select(F.col("set").alias(x), F.col("text").alias(f"text_{x}"))
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long, apart long")
+        "a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def _between_balls(still: DataFrame, links: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets in different components that may be similar, each signature's included.
+def early_ngrams(still: DataFrame, texts: DataFrame, percent: int, n: int) -> DataFrame:
+    """(ngram, set, size, left): n-grams by which the sets ``still`` open meet similar ones.
 
-    A set that is linked to a centre lies in its ball. Balls are compared by their centres; only
-    for balls near enough are members paired, and only those far enough from their centres.
+    The n-grams of each set stand in one order: those of a single component first, then the rarest.
+    All that two sets have in common stands at or after the first common n-gram, so similar sets
+    have one with enough n-grams ``left`` from it on in both. One that many sets have stands so late
+    that it counts only in sets that have little else.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, part in words.slices(batch["text"]):
+                owner, found = shingles(part, n)
+                of = pa.array(owner + at)
+                yield pa.record_batch({"set": batch["set"].take(of), "component": batch["component"].take(of),
+                                       "size": np.bincount(owner, minlength=len(part))[owner], "ngram": found.view(np.int64)})
+
+    dealt = texts.join(still.select("set", "component").distinct(), "set").select("set", "component", "text").mapInArrow(
+        deal, "set long, component long, size long, ngram long")
+    by_ngram = Window.partitionBy("ngram")
+    common = dealt.withColumns({
+        "least": F.min("component").over(by_ngram), "greatest": F.max("component").over(by_ngram),
+        "n": F.count(F.lit(1)).over(by_ngram)}).where("least <> greatest")
+    left = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("n"), F.desc("ngram")))
+    return common.withColumn("left", left).where(F.col("left") * 100 >= F.col("size") * percent).select(
+        "ngram", "set", "size", "left")
+
+
+def early_pairs(early: DataFrame, percent: int, few: int | None = None) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may be similar by an early n-gram.
+
+    With ``few``, the sets of an n-gram are paired only with so many of them, others for each n-gram.
     """
-    centres = links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_anti").groupBy(
-        F.col("b").alias("set")).agg(F.min_by("a", F.struct("apart", "a")).alias("centre"), F.min("apart").alias("off"))
-    ball = written(cells.select("set", "size").join(centres, "set", "left").select(
-        "set", "size", F.coalesce("centre", "set").alias("centre"), F.coalesce("off", F.lit(0)).alias("off")), "balls")
-    widest = ball.groupBy("centre").agg(F.max("size").alias("size"), F.max("off").alias("off"))
-    spots = written(still.join(ball.select("set", "centre"), "set").groupBy("signature", "component", "centre").agg(
-        F.max("seeks").alias("seeks")), "spots")
-    one, two = (spots.select("signature", *(F.col(c).alias(f"{c}_{x}") for c in ("component", "centre", "seeks")))
-                for x in "ab")
-    near = one.join(two, "signature").where("component_a < component_b and (seeks_a or seeks_b)").select(
-        F.col("centre_a").alias("a"), F.col("centre_b").alias("b")).distinct()
-    for x in "ab":
-        near = near.join(widest.select(F.col("centre").alias(x), F.col("size").alias(f"size_{x}"),
-                                       F.col("off").alias(f"off_{x}")), x)
-    near = possible(near.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("size"),
-                                (F.col("off_a") + F.col("off_b")).alias("slack")), cells, percent)
-    near = written(near.withColumnsRenamed({"a": "centre_a", "b": "centre_b"}), "near-balls")
-    one, two = (ball.select(F.col("set").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("size", "centre", "off")))
-                for x in "ab")
-    reach = (F.col("apart") - F.col("off_a") - F.col("off_b")) * (100 + percent) \
-        <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
-    return near.join(one, "centre_a").join(two, (near["centre_b"] == two["centre_b"]) & reach).select("a", "b")
+    if few:
+        place = F.row_number().over(Window.partitionBy("ngram").orderBy(F.xxhash64("set", "ngram")))
+        one, order = early.withColumn("place", place).where(F.col("place") <= few), F.lit(True)
+    else:  # the smaller set of two has nearly all of its n-grams in common
+        one = early.where(F.col("left") * (100 + percent) >= F.col("size") * 2 * percent)
+        order = F.struct("a.size", "a.set") < F.struct("b.size", "b.set")
+    one, two = (x.select("ngram", F.struct("set", "component", "size", "left").alias(y)) for x, y in ((one, "a"), (early, "b")))
+    return one.join(two, "ngram").where(
+        (F.col("a.component") != F.col("b.component")) & order
+        & (F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent)
+    ).select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str = "doc_id",
@@ -277,34 +281,37 @@ def similar_documents(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: st
                               & (F.xxhash64("text") == F.col("place"))).select("set", "text")
                     .dropDuplicates(["set"]), "texts")
 
-    named = cells.select(F.col("set").alias("node"), F.col("set").alias("component"))
-    closing, found = False, None
+    def with_component(rows: DataFrame) -> DataFrame:
+        return rows.join(named, F.col("set") == F.col("node")).drop("node")
+
+    def link(pairs: DataFrame) -> tuple[DataFrame, bool]:
+        """Components after linking the similar ones of ``pairs``, and whether many were similar."""
+        pairs = written(possible(pairs, cells, percent), "pairs")
+        links = written(verified(pairs, texts, percent, n), "links")
+        if links.isEmpty():
+            return named, False
+        name = lambda x: named.select(F.col("node").alias(x), F.col("component").alias(f"{x}_in"))
+        joined = components(links.join(name("a"), "a").join(name("b"), "b").select(
+            F.col("a_in").alias("a"), F.col("b_in").alias("b")))
+        return written(named.join(joined.select(F.col("node").alias("component"), F.col("component").alias("to")),
+                                  "component", "left").select(
+            "node", F.coalesce("to", "component").alias("component")), "components"), links.count() * 4 > pairs.count()
+
+    named, many = cells.select(F.col("set").alias("node"), F.col("set").alias("component")), True
     while True:
-        current = members.join(named, F.col("set") == F.col("node")).drop("node")
         least, greatest = F.min("component").over(by_signature), F.max("component").over(by_signature)
-        still = written(current.withColumns({"least": least, "greatest": greatest})
+        still = written(with_component(members).withColumns({"least": least, "greatest": greatest})
                         .where("least <> greatest").drop("greatest"), "open")
         if still.isEmpty():
             break
-        if closing:
-            pairs = _between_balls(still, found, cells, percent)
-        else:
-            pivot = F.min(F.when(F.col("component") == F.col("least"), F.col("set"))).over(by_signature)
-            pairs = still.withColumn("a", pivot).where("component <> least").select("a", F.col("set").alias("b")).distinct()
-        pairs = written(possible(pairs, cells, percent), "pairs")
-        links = written(verified(pairs, texts, percent, n), "links")
-        found = links if found is None else found.union(links)
-        if not links.isEmpty():
-            name = lambda x: named.select(F.col("node").alias(x), F.col("component").alias(f"{x}_in"))
-            joined = components(links.join(name("a"), "a").join(name("b"), "b").select(
-                F.col("a_in").alias("a"), F.col("b_in").alias("b")))
-            named = written(named.join(joined.select(F.col("node").alias("component"), F.col("component").alias("to")),
-                                       "component", "left").select(
-                "node", F.coalesce("to", "component").alias("component")), "components")
-        if closing:
+        if not many:  # comparisons with one member find few links: the rest is paired by rare n-grams
+            early = written(early_ngrams(still, texts, percent, n), "early")
+            for few in (16, None):  # members of large groups find each other without being paired with all
+                named, _ = link(early_pairs(with_component(early), percent, few))
             break
-        # once few comparisons with one member find links, the rest is compared pair by pair
-        closing = links.count() * 4 <= pairs.count()
+        pivot = F.min(F.when(F.col("component") == F.col("least"), F.col("set"))).over(by_signature)
+        named, many = link(still.withColumn("a", pivot).where("component <> least").select(
+            "a", F.col("set").alias("b")).distinct())
 
     rows = sets.where("role = 0").join(named, F.col("set") == F.col("node"), "left").select(
         "doc_id", "place", F.col("size").alias("n_shingles"), F.coalesce("component", "set").alias("component"))
