@@ -3,17 +3,19 @@
 import hashlib
 import os
 import random
+import string
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tributary.llm import encoding, mixing, packing, quality, token_counts, token_files, toxicity, warc
+from tributary.llm import encoding, mixing, packing, quality, token_counts, token_files, toxicity, warc, words
 from tributary.llm.encoding import Encoder
 from tributary.llm.storage import new_folder
 
@@ -168,6 +170,28 @@ def test_archives_round_trip(spark):
     assert warc.read_warc(warc.write_warc(pages.limit(0), new_folder(spark, "test-warc"))).count() == 0
 
 
+def test_terms_equal_a_plain_count_and_each_form_is_hashed_once(monkeypatch):
+    texts = ["Running runner, RUN! run", "", "!!! ...", "na\u00efve Na\u00efvet\u00e9 \t running running"]
+
+    def plain(text):
+        cores = [w.strip(string.punctuation).lower() for w in text.split()]
+        return Counter((xxhash.xxh3_64_intdigest((c[:n] if n else c).encode()) + n) * int(words.MIX) % 2**64 >> 64 - toxicity.BITS
+                       for c in cores for n in (0, *toxicity.STEMS))
+
+    def found(*used):
+        starts, ids, counts = toxicity.terms(pa.array(texts), *used)
+        return [dict(zip(ids[a:b].tolist(), counts[a:b].tolist())) for a, b in zip(starts[:-1], starts[1:])]
+
+    hashed, hashes = [], words.hashes
+    monkeypatch.setattr(words, "hashes", lambda forms: hashed.append(forms.to_pylist()) or hashes(forms))
+    expected = [plain(t) for t in texts]
+    assert found() == expected
+    assert all(len(forms) == len(set(forms)) for forms in hashed)
+    used = np.arange(1 << toxicity.BITS) % 2 == 0
+    assert found(used) == [{k: n for k, n in e.items() if k % 2 == 0} for e in expected]
+    assert found(np.zeros_like(used)) == [{}] * len(texts)
+
+
 @pytest.mark.parametrize("fit, score, bad", [
     (quality.fit_quality, quality.quality_score, lambda rng: f"{rng.randint(0, 9**6)} | " * 30),
     (toxicity.fit_toxicity, toxicity.toxicity_score, lambda rng: rng.choice(["blarg", "Snirk,"]) + " and more"),

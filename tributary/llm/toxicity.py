op6_toxicity: hash each distinct word and stem once, and count only terms the model uses

Symptom: Scoring took almost all of the time, and most of it went into hashing words, not into the model.
Evidence: A profile of the scoring shows four fifths of its CPU in the hashing of strings: each was first turned into an Arrow scalar, and a stem was hashed again for every word that has it. Over 0.51 GB the query took 365 CPU seconds a GB, 340 of them in Python.
Fix: Words become bytes in bulk, each distinct form is hashed once per slice of text, and terms without a weight are left out before the terms of a text are sorted and counted.
Effect: at 0.6 GB of input CPU 346 -> 199 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2742 -> 809 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 61 -> 14 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 195 -> 154 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -29,14 +29,19 @@ STEPS = 36_000
 LEAST_RATIO = 12.0
 
 
-def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashed words and stems of each text."""
+def terms(texts: pa.Array, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashed words and stems of each text; only those flagged in ``used``, if it is given."""
     split = words.split_ascii(texts)
     core = pc.utf8_lower(pc.utf8_trim(split.distinct, characters=string.punctuation))
-    forms = [words.hashes(core)] + [words.hashes(pc.utf8_slice_codeunits(core, 0, n)) + np.uint64(n)
-                                    for n in STEMS]
-    ids = [(f * words.MIX >> np.uint64(64 - BITS)).astype(np.int64)[split.codes] for f in forms]
-    return learning.counted(np.tile(split.owner(), len(ids)), np.concatenate(ids), len(texts), BITS)
+    ids = []
+    for n, form in [(0, core), *((n, pc.utf8_slice_codeunits(core, 0, n)) for n in STEMS)]:
+        once = form.dictionary_encode()  # many words share a stem: each is hashed once
+        hashed = words.hashes(once.dictionary)[once.indices.to_numpy()] + np.uint64(n)
+        ids.append((hashed * words.MIX >> np.uint64(64 - BITS)).astype(np.int64))
+    at = [slice(None) if used is None else np.flatnonzero(used[i][split.codes]) for i in ids]
+    owner = split.owner()
+    return learning.counted(np.concatenate([owner[a] for a in at]),
+                            np.concatenate([i[split.codes[a]] for i, a in zip(ids, at)]), len(texts), BITS)
 
 
 def telling_terms(rows: list) -> np.ndarray:
@@ -84,9 +89,7 @@ def score_texts(texts: pa.Array, w: np.ndarray, v: np.ndarray) -> np.ndarray:
     """The machine's value for each text, as a probability."""
     out, used = np.empty(len(texts)), v.any(axis=1) | (w[:-1] != 0)
     for at, part in words.slices(texts):
-        starts, ids, _ = terms(part)
-        keep = used[ids]
-        starts, ids = np.concatenate([[0], np.cumsum(keep)])[starts], ids[keep]
+        starts, ids, _ = terms(part, used)
         vi = v[ids]
         total = learning.sums(vi, starts)
         pairs = ((total * total).sum(1) - learning.sums((vi * vi).sum(1), starts)) / 2

@@ -64,7 +64,7 @@ def split_ascii(texts: pa.Array) -> Words:
 
 def hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
-    raw = words.cast(pa.binary()).to_pylist()
+    raw = words.cast(pa.binary()).to_numpy(zero_copy_only=False)  # bytes, without an Arrow scalar for each
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
